@@ -1,5 +1,5 @@
-"""OLAP helpers: exact means over stored decimals, guarded ratios and lookups
-with a default."""
+"""OLAP helpers: exact means over stored decimals, exact half-up quotients and
+lookups with a default."""
 
 from __future__ import annotations
 
@@ -14,32 +14,23 @@ def exact_mean(c: Column | str) -> Column:
     return F.sum(col).cast("double") / F.count(col)
 
 
-def mean_ratio_half_up(num: Column | str, den: Column | str, scale: int = 2) -> Column:
-    """``mean(num) / mean(den)`` rounded half-up, null when ``mean(den)`` is 0.
+def half_up_quotient(num: str, den: str, scale: int = 2, input_scale: int = 2) -> Column:
+    """``num / den`` rounded half-up to ``scale`` places, exactly; null when ``den`` is 0.
 
-    Computed as ``sum(num) * count(den) / (sum(den) * count(num))`` on exact
-    decimal sums, so ties such as 60.125 round the way the stored decimals do.
+    ``num`` and ``den`` are SQL expressions over exact decimals with at most
+    ``input_scale`` places (sums and counts of stored values).  Both are scaled
+    to integers and divided with integer division, so a tie such as 24.375 always
+    rounds up; a plain decimal division would first round to six places and
+    could round twice.
     """
-    n = F.col(num) if isinstance(num, str) else num
-    d = F.col(den) if isinstance(den, str) else den
-    top = F.sum(n) * F.count(d).cast("decimal(20,0)")
-    bottom = F.sum(d) * F.count(n).cast("decimal(20,0)")
-    return F.round(F.try_divide(top, F.when(bottom != 0, bottom)), scale).cast("double")
-
-
-def sum_over_mean_half_up(total: Column | str, den: Column | str, scale: int = 2) -> Column:
-    """``sum(total) / mean(den)`` rounded half-up, null when the mean is 0."""
-    t = F.col(total) if isinstance(total, str) else total
-    d = F.col(den) if isinstance(den, str) else den
-    bottom = F.sum(d)
-    top = F.sum(t) * F.count(d).cast("decimal(20,0)")
-    return F.round(F.try_divide(top, F.when(bottom != 0, bottom)), scale).cast("double")
-
-
-def mean_half_up(c: Column | str, scale: int = 2) -> Column:
-    """Mean of a decimal column rounded half-up to ``scale`` places, as a double."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.round(F.sum(col) / F.count(col).cast("decimal(20,0)"), scale).cast("double")
+    k = 10 ** input_scale
+    m = 10 ** scale
+    n = f"CAST(({num}) * {k} AS DECIMAL(38,0))"
+    d = f"CAST(({den}) * {k} AS DECIMAL(38,0))"
+    return F.expr(
+        f"CASE WHEN {d} = 0 THEN NULL "
+        f"ELSE sign({n}) * sign({d}) * ((abs({n}) * {2 * m} + abs({d})) div (2 * abs({d}))) / {m} END"
+    )
 
 
 def lookup_with_default(

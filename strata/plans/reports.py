@@ -13,13 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.labels import category_rank
-from strata.operators.olap import (
-    exact_mean,
-    lookup_with_default,
-    mean_half_up,
-    mean_ratio_half_up,
-    sum_over_mean_half_up,
-)
+from strata.operators.olap import exact_mean, half_up_quotient, lookup_with_default
 from strata.plans.warehouse import Warehouse
 
 DEFAULT_REGION = "Antarctica"
@@ -77,11 +71,17 @@ def cost_rollup(wh: Warehouse) -> DataFrame:
     return (
         star.rollup("year_value", "country_name")
         .agg(
-            exact_mean("cost_of_living_value").alias("avg_cost_of_living"),
-            exact_mean("purchasing_power_value").alias("avg_purchasing_power"),
-            mean_ratio_half_up("cost_of_living_value", "purchasing_power_value").alias(
-                "avg_inflation_pressure_ratio"
-            ),
+            F.sum("cost_of_living_value").alias("sc"),
+            F.count("cost_of_living_value").alias("nc"),
+            F.sum("purchasing_power_value").alias("sp"),
+            F.count("purchasing_power_value").alias("np"),
+        )
+        .select(
+            "year_value",
+            "country_name",
+            (F.col("sc").cast("double") / F.col("nc")).alias("avg_cost_of_living"),
+            (F.col("sp").cast("double") / F.col("np")).alias("avg_purchasing_power"),
+            half_up_quotient("sc * np", "sp * nc").alias("avg_inflation_pressure_ratio"),
         )
         .orderBy(F.asc_nulls_first("year_value"), F.asc_nulls_first("country_name"))
     )
@@ -94,9 +94,16 @@ def climate_slice(wh: Warehouse, years: tuple[int, int] = SLICE_YEARS) -> DataFr
     return (
         star.groupBy("country_name", "year_value")
         .agg(
-            exact_mean("climate_value").alias("climate_quality_2025"),
-            F.sum("gdp_usd").cast("double").alias("total_gdp_usd"),
-            sum_over_mean_half_up("gdp_usd", "climate_value").alias("development_efficiency_ratio"),
+            F.sum("climate_value").alias("s_climate"),
+            F.count("climate_value").alias("n_climate"),
+            F.sum("gdp_usd").alias("s_gdp"),
+        )
+        .select(
+            "country_name",
+            "year_value",
+            (F.col("s_climate").cast("double") / F.col("n_climate")).alias("climate_quality_2025"),
+            F.col("s_gdp").cast("double").alias("total_gdp_usd"),
+            half_up_quotient("s_gdp * n_climate", "s_climate").alias("development_efficiency_ratio"),
         )
         .orderBy(F.asc_nulls_first("year_value"), F.asc_nulls_first("country_name"))
     )
@@ -129,7 +136,8 @@ def region_quality(wh: Warehouse, default_region: str = DEFAULT_REGION) -> DataF
     joined = wh.stored_quality.select("country_key", "quality_of_life_value").join(regions, "country_key")
     return (
         joined.groupBy("region")
-        .agg(mean_half_up("quality_of_life_value").alias("avg_quality_of_life_index"))
+        .agg(F.sum("quality_of_life_value").alias("s"), F.count("quality_of_life_value").alias("n"))
+        .select("region", half_up_quotient("s", "n").alias("avg_quality_of_life_index"))
         .orderBy(F.desc("avg_quality_of_life_index"), F.asc("region"))
     )
 
@@ -167,8 +175,10 @@ def country_scorecard(wh: Warehouse, default_region: str = DEFAULT_REGION) -> Da
     """One wide row per dimension country: code, region, mean stored quality
     index, and GDP and population in its latest year with both positive."""
     regions = country_regions(wh, default_region)
-    quality = wh.stored_quality.groupBy("country_key").agg(
-        mean_half_up("quality_of_life_value").alias("quality_of_life_value")
+    quality = (
+        wh.stored_quality.groupBy("country_key")
+        .agg(F.sum("quality_of_life_value").alias("s"), F.count("quality_of_life_value").alias("n"))
+        .select("country_key", half_up_quotient("s", "n").alias("quality_of_life_value"))
     )
     fact = wh.stored_fact
     latest = (
@@ -194,6 +204,8 @@ def country_scorecard(wh: Warehouse, default_region: str = DEFAULT_REGION) -> Da
             "latest_year",
             F.col("gdp_sum").cast("double").alias("gdp_usd"),
             "population",
-            (F.col("gdp_sum").cast("double") * F.lit(1_000_000) / F.col("population")).alias("gdp_per_capita"),
+            F.try_divide(F.col("gdp_sum").cast("double") * F.lit(1_000_000), F.col("population")).alias(
+                "gdp_per_capita"
+            ),
         )
     )
