@@ -23,13 +23,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_NUMBER_CHARS = "0123456789.eE+-"
+
+
 def read_number(c: Column | str) -> Column:
-    """Trimmed text read as a finite double, else null."""
+    """Trimmed text read as a finite double, else null.
+
+    Text made only of digits, ``.``, ``e``, ``E``, ``+`` and ``-`` that the
+    double cast accepts is exactly ``NUMBER_PATTERN`` (the cast's other forms need
+    letters: ``NaN``, ``Infinity``, hexadecimal, or a ``d``/``f`` suffix), so a
+    character translation replaces the regular expression on the hot path.
+    """
     text = strip_space(_col(c))
     value = text.try_cast("double")
-    return F.when(
-        text.rlike(NUMBER_PATTERN) & (F.abs(value) <= F.lit(_MAX_DOUBLE)), value
-    )
+    only_number_chars = F.translate(text, _NUMBER_CHARS, "") == F.lit("")
+    return F.when(only_number_chars & (F.abs(value) <= F.lit(_MAX_DOUBLE)), value)
 
 
 def read_whole_number(c: Column | str) -> Column:

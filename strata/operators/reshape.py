@@ -34,6 +34,12 @@ def unpivot_prefixed(
 
 def last_field(fields: Column | str, name: str) -> Column:
     """The last element of an array of ``(_VALUE, _name, _key)`` structs whose
-    ``_name`` equals ``name``; null when there is none."""
+    ``_name`` equals ``name``; null when there is none.
+
+    The position is found on the reversed array of names, which stays in
+    generated code (a ``filter`` lambda would be interpreted per element).
+    """
     arr = F.col(fields) if isinstance(fields, str) else fields
-    return F.try_element_at(F.filter(arr, lambda f: f["_name"] == F.lit(name)), F.lit(-1))
+    names = arr["_name"]
+    from_end = F.array_position(F.reverse(names), F.lit(name))
+    return F.when(from_end > 0, F.try_element_at(arr, (F.size(names) - from_end + 1).cast("int")))

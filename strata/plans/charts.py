@@ -74,12 +74,16 @@ def efficiency_matrix(wh: Warehouse, selection=None) -> DataFrame:
 
     Rows with a null ratio are dropped first, so a country or year with only
     null ratios vanishes.  The slice spans a fixed, short range of years, so the
-    year list is a small scalar subquery that each country row explodes.
+    year list is one small row, broadcast and exploded for each country.
     """
     kept = _select(_heatmap_rows(wh), selection).where(F.col("development_efficiency_ratio").isNotNull())
     cells = kept.groupBy("country_name", "year_value").agg(F.avg("development_efficiency_ratio").alias("r"))
-    years = kept.agg(F.sort_array(F.collect_set("year_value"))).scalar()
-    grid = kept.select("country_name").distinct().select("country_name", F.explode(years).alias("year_value"))
+    years = kept.agg(F.sort_array(F.collect_set("year_value")).alias("years"))
+    grid = (
+        kept.select("country_name").distinct()
+        .join(F.broadcast(years), how="inner", on=F.lit(True))
+        .select("country_name", F.explode("years").alias("year_value"))
+    )
     return grid.join(cells, ["country_name", "year_value"], "left").select(
         "country_name", "year_value", F.bround(F.coalesce("r", F.lit(0.0)), 2).alias("ratio")
     )

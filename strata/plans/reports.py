@@ -46,12 +46,15 @@ def _star(wh: Warehouse) -> DataFrame:
 def latest_year(wh: Warehouse) -> DataFrame:
     """All fact rows of the latest year that has a row with positive GDP and population.
 
-    Zero rows of that year stay.  The year is a scalar subquery over the fact;
-    without a qualifying row the report is empty.
+    Zero rows of that year stay.  The year is a one-row aggregate of the fact,
+    joined back by broadcast (one row is a fixed bound); without a qualifying row
+    the report is empty.
     """
     fact = wh.stored_fact
-    latest = fact.where((F.col("gdp_usd") > 0) & (F.col("population") > 0)).agg(F.max("time_key")).scalar()
-    rows = fact.where(F.col("time_key") == latest)
+    latest = fact.where((F.col("gdp_usd") > 0) & (F.col("population") > 0)).agg(
+        F.max("time_key").alias("latest_key")
+    )
+    rows = fact.join(F.broadcast(latest), fact["time_key"] == latest["latest_key"]).drop("latest_key")
     return (
         rows.join(wh.dim_country.select("country_key", "country_name"), "country_key")
         .select(

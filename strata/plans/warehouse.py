@@ -89,7 +89,8 @@ class Warehouse:
         """Required members absent from the numbered names, keyed after the highest key.
 
         Required members are a short fixed list, so ranking them in one window
-        partition is cheap; the highest existing key is a scalar subquery.
+        partition is cheap; the highest existing key is a one-row aggregate
+        joined by broadcast.
         """
         from pyspark.sql import Window
 
@@ -99,10 +100,12 @@ class Warehouse:
             "country_name",
             "left_anti",
         )
-        top = numbered.agg(F.coalesce(F.max("country_key"), F.lit(0)).alias("k")).scalar()
+        top = numbered.agg(F.coalesce(F.max("country_key"), F.lit(0)).alias("top_key"))
         rank = F.row_number().over(Window.orderBy("country_name"))
-        return missing.select(
-            (top + rank).cast("int").alias("country_key"),
+        return missing.select("country_name", "country_code", rank.alias("rank")).join(
+            F.broadcast(top), how="inner", on=F.lit(True)
+        ).select(
+            (F.col("top_key") + F.col("rank")).cast("int").alias("country_key"),
             F.col("country_name").alias("country_norm"),
             title_case("country_name").alias("country_name"),
             "country_code",

@@ -40,11 +40,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def local_session(app_name: str = "strata", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for tests and single-machine runs."""
+def local_session(
+    app_name: str = "strata", cores: str = "*", shuffle_partitions: int = 8, memory: str = "8g"
+) -> SparkSession:
+    """A local session for tests and single-machine runs (one JVM, so the driver
+    memory is all the memory the tasks get)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -21,7 +21,8 @@ def _stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: i
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    # Partition folders of the arriving files would add columns; keep the declared ones.
+    return reader.parquet(folder).select(*schema.fieldNames())
 
 
 def _start(df: DataFrame, stage_path: str, checkpoint: str) -> StreamingQuery:
