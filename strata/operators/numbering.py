@@ -4,9 +4,9 @@ A window with ``orderBy`` and no ``partitionBy`` moves every row into one task.
 Instead the rows are range-partitioned and sorted, each row is tagged with its
 partition and its position inside the partition, and the partition sizes are
 turned into starting offsets.  The offsets table has one row per partition, so it
-is broadcast safely at any data size.  The tagged table is checkpointed to the
-session's checkpoint directory first: the counts and the numbering must see the
-very same partitioning, even if an executor is lost and work is redone.
+is broadcast safely at any data size.  The tags are written once to the session's
+shared checkpoint folder first: the counts and the numbering must see the very
+same tags, even if an executor is lost and work is redone.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.session import ensure_checkpoint_dir
+from strata.session import written_copy
 
 
 def sequence_numbers(
@@ -28,12 +28,10 @@ def sequence_numbers(
     ``order_by`` must be a total order (for example a unique column); ties would
     be numbered in an arbitrary but fixed order.  The numbers are dense.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = (
+    tagged = written_copy(
         df.orderBy(*order_by)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     # monotonically_increasing_id puts the partition index in the upper 31 bits and
     # the row's position inside the partition in the lower 33 bits.

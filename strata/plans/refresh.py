@@ -3,7 +3,7 @@
 The refresh follows the load order of a star schema: stage the three flattened
 sources, rebuild the dimensions and the fact from the staged rows, validate the
 four built tables, and publish them together only if validation finds nothing.
-The built tables are checkpointed (to the session's shared checkpoint folder)
+The built tables are written once to the session's shared checkpoint folder
 before validation, so the expensive build runs once and validation and the
 final write read the same materialized rows.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import checks
 from strata.plans.warehouse import Warehouse
-from strata.session import ensure_checkpoint_dir
+from strata.session import ensure_checkpoint_dir, written_copy
 from strata.sources.schemas import WAREHOUSE_SCHEMAS
 from strata.sources.store import TableStore
 from strata.sources.tables import Sources
@@ -68,7 +68,7 @@ def warehouse_refresh(sources: Sources, staging: TableStore, warehouse: TableSto
         gdp=staging.read("gdp", version),
         population=staging.read("population", version),
     )
-    built = {name: df.checkpoint(eager=True) for name, df in checks.built_tables(wh).items()}
+    built = {name: written_copy(df) for name, df in checks.built_tables(wh).items()}
     problems = checks.validate_tables(built).count()
     counts = {name: df.count() for name, df in built.items()}
     written = problems == 0

@@ -32,9 +32,22 @@ GDP_UNIT = 1_000_000
 class Warehouse:
     """All tables of one warehouse build, derived lazily from ``sources``."""
 
-    def __init__(self, sources: Sources, current_year: int = CURRENT_YEAR):
+    def __init__(self, sources: Sources, current_year: int = CURRENT_YEAR, materialize: bool = False):
+        """``materialize`` checkpoints the shared core tables (flattened
+        population, country rows, fact and quality rows) the first time they are
+        used, so a job that reads them several times builds them once.  They are
+        written to the session's shared checkpoint folder, so a lost executor
+        never forces the whole chain to be recomputed."""
         self.sources = sources
         self.current_year = current_year
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        from strata.session import written_copy
+
+        return written_copy(df)
 
     @classmethod
     def from_staged(
@@ -46,7 +59,7 @@ class Warehouse:
         current_year: int = CURRENT_YEAR,
     ) -> "Warehouse":
         """A build that starts from already staged (flattened, normalized) rows."""
-        wh = cls(sources, current_year)
+        wh = cls(sources, current_year, materialize=True)
         wh.__dict__["quality"] = quality.select(*ingest.QUALITY_COLUMNS)
         wh.__dict__["gdp"] = gdp.select(*ingest.GDP_COLUMNS)
         wh.__dict__["population"] = population.select(*ingest.POPULATION_COLUMNS)
@@ -64,7 +77,7 @@ class Warehouse:
 
     @cached_property
     def population(self) -> DataFrame:
-        return ingest.population_rows(self.sources.population_records, self.sources.country_aliases)
+        return self._keep(ingest.population_rows(self.sources.population_records, self.sources.country_aliases))
 
     # ---------------------------------------------------------------- dimensions
 
@@ -127,7 +140,7 @@ class Warehouse:
             title_case("country_norm").alias("country_name"),
             "country_code",
         )
-        return coded.unionByName(self.ensure_members)
+        return self._keep(coded.unionByName(self.ensure_members))
 
     @cached_property
     def dim_country(self) -> DataFrame:
@@ -168,7 +181,7 @@ class Warehouse:
         joined = self.quality_values.join(keys, "country_norm")
         value_cols = [f"{warehouse_stem(s)}_value" for s in QUALITY_STEMS]
         label_cols = [f"{warehouse_stem(s)}_category" for s in QUALITY_STEMS]
-        return joined.select("country_key", *value_cols, *label_cols)
+        return self._keep(joined.select("country_key", *value_cols, *label_cols))
 
     # ---------------------------------------------------------------------- fact
 
@@ -205,13 +218,13 @@ class Warehouse:
         rows = self.align_series.join(keys, "country_norm")
         gdp = F.coalesce(read_number("gdp_value"), F.lit(0.0))
         pop = F.coalesce(read_number("population"), F.lit(0.0))
-        return rows.select(
+        return self._keep(rows.select(
             "country_key",
             F.col("year").alias("time_key"),
             gdp.alias("gdp_usd"),
             F.round(pop, 0).try_cast("bigint").alias("population"),
             F.when(pop > 0, gdp * F.lit(GDP_UNIT) / pop).otherwise(F.lit(0.0)).alias("gdp_per_capita"),
-        )
+        ))
 
     def unmatched_rows(self) -> DataFrame:
         """Aligned GDP rows that the fact drops, with the reason, audited before the drop."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -57,3 +57,16 @@ def local_session(
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+
+
+def written_copy(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the rows only once
+    (a reliable RDD checkpoint runs its input a second time to write it) and
+    stores them columnar, so later readers prune columns and push filters.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/strata-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
