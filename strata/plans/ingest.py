@@ -82,3 +82,11 @@ def population_years(population: DataFrame) -> DataFrame:
     return population.withColumn("year_int", read_whole_number("year")).where(
         F.col("year_int").isNotNull()
     )
+
+
+def record_years(population_records: DataFrame) -> DataFrame:
+    """The whole-number years of raw population records, as ``year_int``."""
+    year = last_field("field", "Year")["_VALUE"]
+    return population_records.select(read_whole_number(year).alias("year_int")).where(
+        F.col("year_int").isNotNull()
+    )

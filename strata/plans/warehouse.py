@@ -151,7 +151,8 @@ class Warehouse:
         """Every year seen in either series, plus the current year."""
         spark = self.sources.spark
         gdp_years = self.gdp.select(F.col("year").alias("y"))
-        pop_years = ingest.population_years(self.population).select(F.col("year_int").alias("y"))
+        # Years need no country names, so the records' year field is read directly.
+        pop_years = ingest.record_years(self.sources.population_records).select(F.col("year_int").alias("y"))
         current = spark.range(1).select(F.lit(self.current_year).cast("int").alias("y"))
         years = gdp_years.unionByName(pop_years).unionByName(current).where(F.col("y").isNotNull()).distinct()
         return years.select(
@@ -262,3 +263,18 @@ class Warehouse:
         for c in self.dim_quality.columns:
             cols.append(stored_decimal(c).alias(c) if c.endswith("_value") else F.col(c))
         return self.dim_quality.select(*cols)
+
+
+def metrics_from_totals(df: DataFrame, total_col: str, population_col: str, unit: int = GDP_UNIT) -> DataFrame:
+    """Country-year rows from exact money totals (in units) and populations.
+
+    Adds ``gdp_usd`` (the total in ``unit``s) and ``gdp_per_capita`` (total over
+    population, 0 without a positive population), both rounded half-up to cents
+    exactly from the unrounded total.
+    """
+    from strata.operators.olap import half_up_quotient
+
+    per_capita = F.when(F.col(population_col) > 0, half_up_quotient(total_col, population_col)).otherwise(F.lit(0.0))
+    return df.withColumn("gdp_per_capita", per_capita.cast("double")).withColumn(
+        "gdp_usd", half_up_quotient(total_col, str(unit)).cast("double")
+    )
