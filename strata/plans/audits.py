@@ -22,7 +22,6 @@ from strata.functions.numbers import (
     read_whole_number,
 )
 from strata.functions.text import normalize_key, title_case
-from strata.operators.conform import resolve_aliases
 from strata.plans import ingest
 from strata.plans.warehouse import Warehouse
 from strata.sources.schemas import QUALITY_STEMS, warehouse_stem
@@ -32,7 +31,7 @@ QUALITY, GDP, POPULATION = "quality_survey", "gdp_sheet", "population_records"
 
 def _gdp_rows(wh: Warehouse) -> DataFrame:
     """GDP sheet rows (not cells) with ``country_norm``."""
-    return resolve_aliases(wh.sources.gdp_sheet, "country", wh.sources.country_aliases)
+    return wh.gdp_rows
 
 
 def normalize_names(wh: Warehouse) -> DataFrame:
@@ -106,12 +105,20 @@ def source_profile(wh: Warehouse) -> DataFrame:
         F.count_if(clean_colon_value("quality_of_life_value") > 0).alias("positive_quality"),
     ).select(F.lit(QUALITY).alias("table_name"), "source_rows", "countries",
              F.lit(None).cast("array<int>").alias("years"), "positive_quality")
-    g = wh.gdp.agg(
-        F.count_distinct("line_id").alias("source_rows"),
+    # The years of the cells are the sheet's year columns, present once it has a row.
+    sheet_years = sorted(int(c[1:]) for c in wh.sources.gdp_sheet.columns if c not in ingest.GDP_IDS)
+    g = wh.gdp_rows.agg(
+        F.count(F.lit(1)).alias("source_rows"),
         F.count_distinct("country_norm").alias("countries"),
-        F.sort_array(F.collect_set("year")).alias("years"),
-    ).select(F.lit(GDP).alias("table_name"), "source_rows", "countries", "years",
-             F.lit(None).cast("bigint").alias("positive_quality"))
+    ).select(
+        F.lit(GDP).alias("table_name"),
+        "source_rows",
+        "countries",
+        F.when(F.col("source_rows") > 0, F.array(*[F.lit(y) for y in sheet_years]).cast("array<int>"))
+        .otherwise(F.array().cast("array<int>"))
+        .alias("years"),
+        F.lit(None).cast("bigint").alias("positive_quality"),
+    )
     pop = wh.population.withColumn("year_int", read_whole_number("year"))
     p = pop.agg(
         F.count(F.lit(1)).alias("source_rows"),

@@ -78,10 +78,10 @@ def efficiency_matrix(wh: Warehouse, selection=None) -> DataFrame:
     """
     kept = _select(_heatmap_rows(wh), selection).where(F.col("development_efficiency_ratio").isNotNull())
     cells = kept.groupBy("country_name", "year_value").agg(F.avg("development_efficiency_ratio").alias("r"))
-    years = kept.agg(F.sort_array(F.collect_set("year_value")).alias("years"))
+    years = kept.agg(F.sort_array(F.collect_set("year_value")).alias("years"), F.lit(0).alias("one"))
     grid = (
-        kept.select("country_name").distinct()
-        .join(F.broadcast(years), how="inner", on=F.lit(True))
+        kept.select("country_name", F.lit(0).alias("one")).distinct()
+        .join(F.broadcast(years), "one")
         .select("country_name", F.explode("years").alias("year_value"))
     )
     return grid.join(cells, ["country_name", "year_value"], "left").select(

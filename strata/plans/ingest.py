@@ -44,15 +44,28 @@ def quality_lines(quality_survey: DataFrame, aliases: DataFrame) -> DataFrame:
     return resolve_aliases(cleaned, "country", aliases).select(*QUALITY_COLUMNS)
 
 
+GDP_IDS = ("line_id", "workbook", "sheet_row", "country")
+
+
+def gdp_rows(gdp_sheet: DataFrame, aliases: DataFrame) -> DataFrame:
+    """GDP sheet rows (wide) with ``country_norm`` added."""
+    return resolve_aliases(gdp_sheet, "country", aliases)
+
+
 def gdp_cells(gdp_sheet: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per sheet row and year column, with the cell text unchanged.
 
     Year columns are every column besides the row identifiers, named ``y<year>``;
-    empty cells are kept, so each sheet row gives one row per year column.
+    empty cells are kept, so each sheet row gives one row per year column.  Names
+    are resolved on the sheet rows first, once per row rather than once per cell.
     """
-    ids = ["line_id", "workbook", "sheet_row", "country"]
-    long = unpivot_prefixed(gdp_sheet, ids, "y", "year", "value")
-    return resolve_aliases(long, "country", aliases).select(*GDP_COLUMNS)
+    return cells_of_rows(gdp_rows(gdp_sheet, aliases))
+
+
+def cells_of_rows(rows: DataFrame) -> DataFrame:
+    """Unpivot normalized sheet rows into year cells."""
+    ids = [*GDP_IDS, "country_norm"]
+    return unpivot_prefixed(rows, ids, "y", "year", "value").select(*GDP_COLUMNS)
 
 
 def population_rows(population_records: DataFrame, aliases: DataFrame) -> DataFrame:

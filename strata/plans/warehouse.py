@@ -41,6 +41,7 @@ class Warehouse:
         self.sources = sources
         self.current_year = current_year
         self.materialize = materialize
+        self._staged = False
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
@@ -60,6 +61,7 @@ class Warehouse:
     ) -> "Warehouse":
         """A build that starts from already staged (flattened, normalized) rows."""
         wh = cls(sources, current_year, materialize=True)
+        wh._staged = True
         wh.__dict__["quality"] = quality.select(*ingest.QUALITY_COLUMNS)
         wh.__dict__["gdp"] = gdp.select(*ingest.GDP_COLUMNS)
         wh.__dict__["population"] = population.select(*ingest.POPULATION_COLUMNS)
@@ -71,9 +73,13 @@ class Warehouse:
     def quality(self) -> DataFrame:
         return ingest.quality_lines(self.sources.quality_survey, self.sources.country_aliases)
 
+    @cached_property
+    def gdp_rows(self) -> DataFrame:
+        return ingest.gdp_rows(self.sources.gdp_sheet, self.sources.country_aliases)
+
     @cached_property
     def gdp(self) -> DataFrame:
-        return ingest.gdp_cells(self.sources.gdp_sheet, self.sources.country_aliases)
+        return ingest.cells_of_rows(self.gdp_rows)
 
     @cached_property
     def population(self) -> DataFrame:
@@ -83,8 +89,13 @@ class Warehouse:
 
     @cached_property
     def surrogate_keys(self) -> DataFrame:
-        """Distinct GDP country names (null included), numbered from 1 by first line."""
-        firsts = self.gdp.groupBy("country_norm").agg(F.min("line_id").alias("first_line_id"))
+        """Distinct GDP country names (null included), numbered from 1 by first line.
+
+        Every sheet row yields its cells, so the names of the cells are those of the
+        sheet rows; the rows are aggregated directly, before the unpivot.
+        """
+        source = self.gdp if "gdp_rows" not in self.__dict__ and self._staged else self.gdp_rows
+        firsts = source.groupBy("country_norm").agg(F.min("line_id").alias("first_line_id"))
         keyed = sequence_numbers(firsts, [F.col("first_line_id")], "country_key")
         return keyed.select("country_key", "country_norm", "first_line_id")
 
@@ -115,8 +126,8 @@ class Warehouse:
         )
         top = numbered.agg(F.coalesce(F.max("country_key"), F.lit(0)).alias("top_key"))
         rank = F.row_number().over(Window.orderBy("country_name"))
-        return missing.select("country_name", "country_code", rank.alias("rank")).join(
-            F.broadcast(top), how="inner", on=F.lit(True)
+        return missing.select("country_name", "country_code", rank.alias("rank"), F.lit(0).alias("one")).join(
+            F.broadcast(top.withColumn("one", F.lit(0))), "one"
         ).select(
             (F.col("top_key") + F.col("rank")).cast("int").alias("country_key"),
             F.col("country_name").alias("country_norm"),

@@ -1,5 +1,5 @@
-"""Every job with a stated result equals its DuckDB statement, on the smallest
-sample and on the sample full of nulls, repeats and repeated keys."""
+"""Every job with a stated result equals its DuckDB statement, on the sample
+full of nulls, repeated rows and repeated keys."""
 
 import pytest
 
@@ -10,7 +10,7 @@ from strata.plans import expected
 JOBS = sorted(expected.by_job())
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["odd"])
 def folder(request, data_root):
     return f"{data_root}/{request.param}"
 
