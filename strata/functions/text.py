@@ -45,22 +45,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _maybe_space(ch: Column) -> Column:
-    """False only for a character that is surely not white space (a cheap,
-    code-generated pre-test); white space is always True."""
-    code = F.ascii(ch)
-    return (code <= 32) | (code == 0x85) | (code == 0xA0) | (code >= 0x1680)
-
-
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner spaces stay.
 
-    Most values have no white space at either end; a code-point test of the first
-    and last character lets those skip the regular expression entirely.
+    One ``regexp_replace`` that references its input once, so rules that nest it
+    (the cleaners strip, edit and strip again) stay small expressions.
     """
-    col = _col(c)
-    needs = _maybe_space(F.substring(col, 1, 1)) | _maybe_space(F.substring(col, -1, 1))
-    return F.when(needs, F.regexp_replace(col, _EDGE_SPACE_PATTERN, "")).otherwise(col)
+    return F.regexp_replace(_col(c), _EDGE_SPACE_PATTERN, "")
 
 
 def normalize_key(c: Column | str) -> Column:

@@ -22,6 +22,7 @@ from strata.functions.numbers import (
     read_whole_number,
 )
 from strata.functions.text import normalize_key, title_case
+from strata.operators.reshape import last_field
 from strata.plans import ingest
 from strata.plans.warehouse import Warehouse
 from strata.sources.schemas import QUALITY_STEMS, warehouse_stem
@@ -161,22 +162,28 @@ def approx_country_count_by_year(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
 
 def unparseable_cells(wh: Warehouse) -> DataFrame:
     """Non-null numeric cells that their loader's rule cannot read (blank counts)."""
-    q_cells = []
-    for s in QUALITY_STEMS:
-        c = f"{s}_value"
-        candidate = colon_candidate(c) if s == "quality_of_life" else comma_candidate(c)
-        q_cells.append((c, F.col(c), read_number(candidate).isNotNull()))
-    q = wh.quality.select(F.lit(QUALITY).alias("table_name"), F.col("line_id").alias("row_id"), F.inline(_cells(q_cells)))
+    # First the text each rule tries to read, as columns; then one reading of each.
+    staged = wh.quality.select(
+        "line_id",
+        *[F.col(f"{st}_value") for st in QUALITY_STEMS],
+        *[(colon_candidate if st == "quality_of_life" else comma_candidate)(f"{st}_value").alias(f"__{st}")
+          for st in QUALITY_STEMS],
+    )
+    q_cells = [(f"{st}_value", F.col(f"{st}_value"), read_number(f"__{st}").isNotNull()) for st in QUALITY_STEMS]
+    q = staged.select(F.lit(QUALITY).alias("table_name"), F.col("line_id").alias("row_id"), F.inline(_cells(q_cells)))
     year_cols = [c for c in wh.sources.gdp_sheet.columns if c not in ("line_id", "workbook", "sheet_row", "country")]
     g = wh.sources.gdp_sheet.select(
         F.lit(GDP).alias("table_name"), F.col("line_id").alias("row_id"),
         F.inline(_cells([(c, F.col(c), read_number(c).isNotNull()) for c in year_cols])),
     )
-    p = wh.population.select(
+    # Value and Year need no country names: read them straight from the records.
+    value = last_field("field", "Value")["_VALUE"]
+    year = last_field("field", "Year")["_VALUE"]
+    p = wh.sources.population_records.select(
         F.lit(POPULATION).alias("table_name"), F.col("record_id").alias("row_id"),
         F.inline(_cells([
-            ("Value", F.col("population"), read_number("population").isNotNull()),
-            ("Year", F.col("year"), read_whole_number("year").isNotNull()),
+            ("Value", value, read_number(value).isNotNull()),
+            ("Year", year, read_whole_number(year).isNotNull()),
         ])),
     )
     cells = q.unionByName(g).unionByName(p)
