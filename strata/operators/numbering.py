@@ -48,6 +48,6 @@ def sequence_numbers(
     )
     return (
         tagged.join(F.broadcast(offsets), "__part")
-        .withColumn(out_col, (F.col("__offset") + local + F.lit(start)).cast("int"))
+        .withColumn(out_col, F.col("__offset") + local + F.lit(start).cast("long"))
         .drop("__part", "__row_id", "__offset")
     )
