@@ -159,8 +159,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = full.drop("signature").join(first, same_set)
     texts = full.join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
     blocks = _block_pairs(written_copy(_hub_pairs(texts)))
+    # Block pairs grow with the corpus, so they are never broadcast, however few they are.
     trees = (
-        blocks.join(source.where("id IS NOT NULL"), "id")
+        blocks.hint("merge")
+        .join(source.where("id IS NOT NULL"), "id")
         .select("hub", "one", "two", "id", "text")
         .groupBy("hub", "one", "two")
         .applyInArrow(_link_tree, "a long, b long")
