@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ SEQUENCE = 4096
 RUN_TOKENS = 4_000_000
 #: A source sends at least so many tokens at once, unless its document or the sequence ends.
 PART = 512
-#: Encoded words that a task keeps.
-CACHE_WORDS = 2_000_000
+#: Encoded words that a worker keeps.
+CACHE_WORDS = 1_500_000
 _MARK = "\x01"
 
 
@@ -105,11 +106,17 @@ class WordEncoder:
         return [b"".join(map(self._words.__getitem__, words)) for words in parts]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: bytes) -> WordEncoder:
+    """The worker's encoder, which keeps its words from task to task."""
+    return WordEncoder(Tokenizer.from_buffer(tokenizer_json))
+
+
 def _tokens(tokenizer_json: bytes, end_id: int):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Tokenizer.from_buffer(tokenizer_json))
+        encoder = _encoder(tokenizer_json)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
