@@ -27,7 +27,7 @@ from strata.session import written_copy
 LEVEL_BASE = 1.5
 PROBES = 4
 ENTRY_BITS = 8
-FILTER_BYTES = 192 << 20
+FILTER_BYTES = 128 << 20
 SLICE_WORDS = 4_000_000
 #: A bigram's count is mixed with so many draws from the word frequencies.
 PRIOR = 40.0
