@@ -1,9 +1,8 @@
 """Quality filtering by weak supervision.
 
 Each rule votes good (1) or bad (-1) on a text or abstains (0).  No rule is trusted as such:
-expectation-maximisation estimates from the votes of all texts how often each rule says good
-or bad about good and about bad texts, and each text gets the posterior probability of being
-good.  Texts with equal votes are alike to the model, so it runs on the counts of vote
+expectation-maximisation estimates from the votes on all texts how often each rule is right,
+and each text gets the posterior probability of being good.  Texts with equal votes are alike to the model, so it runs on the counts of vote
 patterns, which are at most 3 to the number of rules, however many texts there are.
 """
 
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 from strata.session import written_copy
 
 WINDOW = 5
-PASSES = 12
+PASSES = 8
+START = 0.9
 SPACE = r"[\x20\x09-\x0D]+"
 MARKS = "#*$%&|<>"
 
@@ -108,39 +108,37 @@ def _vote(bad: str, good: str | None) -> Column:
     return F.when(F.expr(bad), -1).when(F.expr(good or "false"), 1).otherwise(0).cast("byte")
 
 
-def _log_odds(model: dict[str, dict[int, float]], prior: float) -> Column:
-    odds = F.lit(prior)
-    for rule, by_vote in model.items():
-        odds = odds + F.when(F.col(rule) == 1, by_vote[1]).when(F.col(rule) == -1, by_vote[-1]).otherwise(by_vote[0])
+def _log_odds(weights: dict[str, float]) -> Column:
+    odds = F.lit(0.0)
+    for rule, weight in weights.items():
+        odds = odds + F.col(rule) * F.lit(weight)
     return odds
 
 
-def learn_votes(patterns: DataFrame) -> tuple[dict[str, dict[int, float]], float]:
-    """What each rule's vote adds to the log-odds of a good text, and the prior log-odds.
+def learn_votes(patterns: DataFrame) -> dict[str, float]:
+    """How much each rule's vote adds to or takes from the log-odds of a good text.
 
     ``patterns`` has a column of votes per rule and the number ``n`` of texts that share
-    them.  Expectation-maximisation starts from rules that are right nine times in ten.
-    Its counts are smoothed by one text each, so an empty table or a rule that never votes
-    gives odds of one.
+    them.  Expectation-maximisation starts from rules that are right nine times in ten, judges
+    the texts by them, and takes as a rule's new accuracy how often its votes agree with the
+    judgement.  Abstaining says nothing.  An accuracy stays between a coin's and 0.99; a rule that
+    never votes, and any rule over an empty table, keeps that of the start.
     """
-    model = {rule: {1: math.log(9), 0: 0.0, -1: -math.log(9)} for rule in RULES}
-    prior = 0.0
-    sums = [
-        F.sum(F.when(F.col(rule) == vote, weight).otherwise(0.0)).alias(f"{rule} {vote} {name}")
-        for rule in RULES
-        for vote in (1, 0, -1)
-        for name, weight in (("good", F.col("good")), ("bad", F.col("n") - F.col("good")))
-    ]
+    accuracy = dict.fromkeys(RULES, START)
+    good = F.col("good")
+    sums = [F.sum(F.when(F.col(r) == 1, good).when(F.col(r) == -1, F.col("n") - good)).alias(r) for r in RULES]
+    votes = [F.sum(F.when(F.col(r) != 0, F.col("n"))).alias(f"{r} votes") for r in RULES]
     for _ in range(PASSES):
-        good = F.col("n") / (1 + F.exp(-_log_odds(model, prior)))
-        found = patterns.withColumn("good", good).agg(*sums).first().asDict()
-        weight = {name: sum(found[f"length {v} {name}"] or 0 for v in (1, 0, -1)) for name in ("good", "bad")}
-        prior = math.log((weight["good"] + 1) / (weight["bad"] + 1))
+        judged = patterns.withColumn("good", F.col("n") / (1 + F.exp(-_log_odds(_weights(accuracy)))))
+        found = judged.agg(*sums, *votes).first().asDict()
         for rule in RULES:
-            for vote in (1, 0, -1):
-                share = [((found[f"{rule} {vote} {x}"] or 0) + 1) / (weight[x] + 3) for x in ("good", "bad")]
-                model[rule][vote] = math.log(share[0] / share[1])
-    return model, prior
+            if found[f"{rule} votes"]:
+                accuracy[rule] = min(0.99, max(0.5, found[rule] / found[f"{rule} votes"]))
+    return _weights(accuracy)
+
+
+def _weights(accuracy: dict[str, float]) -> dict[str, float]:
+    return {rule: math.log(x / (1 - x)) for rule, x in accuracy.items()}
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -170,7 +168,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     voted = written_copy(measures.select("*", *[_vote(*rule).alias(name) for name, rule in RULES.items()]))
     patterns = written_copy(voted.groupBy(*RULES).agg(F.count(F.lit(1)).alias("n")).coalesce(1))
-    quality = 1 / (1 + F.exp(-_log_odds(*learn_votes(patterns))))
+    quality = 1 / (1 + F.exp(-_log_odds(learn_votes(patterns))))
     failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
     return voted.select(
         F.col("id").alias(id_col),
