@@ -75,14 +75,19 @@ def title_case(c: Column | str) -> Column:
     The name is split into maximal runs of Unicode letters and runs of non-letters,
     so a capital follows every non-letter: ``cote d'ivoire`` gives ``Cote D'Ivoire``
     and ``guinea-bissau`` gives ``Guinea-Bissau``.  Spark's ``initcap`` capitalises
-    only after spaces and would give ``Cote D'ivoire``.
+    only after spaces and would give ``Cote D'ivoire``.  A letter whose capital form
+    is several letters keeps one capital: an initial ``ß`` gives ``Ss``.
     """
     runs = F.regexp_extract_all(_col(c), F.lit(r"\p{L}+|\P{L}+"), 0)
+
+    def capital(first: Column) -> Column:
+        return F.concat(F.substring(F.upper(first), 1, 1), F.lower(F.substring(F.upper(first), 2, 8)))
+
     cased = F.transform(
         runs,
         lambda r: F.when(
             r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
+            F.concat(capital(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
         ).otherwise(r),
     )
     return F.array_join(cased, "")

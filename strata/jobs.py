@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import audits, charts, checks, refresh, reports
 from strata.plans.warehouse import Warehouse
-from strata.session import fresh_folder, work_root
+from strata.session import folder_root
 from strata.sources.store import TableStore
 from strata.sources.tables import Sources, read_table
 from strata.streaming import staging as streams
@@ -228,13 +228,13 @@ def default_selections(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_sources(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Replace the three staging tables under ``root`` (default: the work root)."""
-    base = root or work_root(spark)
+    base = root or folder_root(spark, "warehouse", folder)
     return refresh.stage_sources(Sources.from_folder(spark, folder), TableStore(spark, f"{base}/staging"))
 
 
 def warehouse_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Full refresh of the warehouse under ``root`` (default: the work root)."""
-    base = root or work_root(spark)
+    base = root or folder_root(spark, "warehouse", folder)
     return refresh.warehouse_refresh(
         Sources.from_folder(spark, folder),
         TableStore(spark, f"{base}/staging"),
@@ -244,7 +244,7 @@ def warehouse_refresh(spark: SparkSession, folder: str, root: str | None = None)
 
 def population_stream_stage(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the population records table of ``folder`` into a staging table."""
-    base = root or fresh_folder(spark, "population-stream")
+    base = root or folder_root(spark, "population-stream", folder)
     aliases = read_table(spark, folder, "country_aliases")
     return streams.run_population_stage(
         spark, folder, aliases, f"{base}/population", f"{base}/_checkpoint",
@@ -254,7 +254,7 @@ def population_stream_stage(spark: SparkSession, folder: str, root: str | None =
 
 def gdp_stream_stage(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the GDP sheet table of ``folder`` into a staging table."""
-    base = root or fresh_folder(spark, "gdp-stream")
+    base = root or folder_root(spark, "gdp-stream", folder)
     aliases = read_table(spark, folder, "country_aliases")
     return streams.run_gdp_stage(
         spark, folder, aliases, f"{base}/gdp", f"{base}/_checkpoint", pattern="gdp_sheet.parquet",

@@ -298,7 +298,7 @@ GROUP BY ROLLUP (r.region, f.time_key) HAVING count(*) > 0
 ORDER BY r.region NULLS FIRST, year_value NULLS FIRST
 """)
 COUNTRY_SCORECARD = _q(f"""
-, ql AS (SELECT country_key, {_half_up('sum(quality_of_life_value)', 'count(quality_of_life_value)')} AS qv
+, ql AS (SELECT country_key, CAST(sum(quality_of_life_value) AS DOUBLE) / count(quality_of_life_value) AS qv
         FROM squality GROUP BY country_key),
   ly AS (SELECT country_key, max(time_key) AS latest_year FROM sfact WHERE gdp_usd > 0 AND population > 0 GROUP BY country_key),
   lv AS (SELECT f.country_key, ly.latest_year, sum(f.gdp_usd) AS gdp, sum(f.population)::BIGINT AS pop

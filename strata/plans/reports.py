@@ -180,8 +180,7 @@ def country_scorecard(wh: Warehouse, default_region: str = DEFAULT_REGION) -> Da
     regions = country_regions(wh, default_region)
     quality = (
         wh.stored_quality.groupBy("country_key")
-        .agg(F.sum("quality_of_life_value").alias("s"), F.count("quality_of_life_value").alias("n"))
-        .select("country_key", half_up_quotient("s", "n").alias("quality_of_life_value"))
+        .agg(exact_mean("quality_of_life_value").alias("quality_of_life_value"))
     )
     fact = wh.stored_fact
     latest = (

@@ -9,6 +9,7 @@ repeated inputs give repeated keys, which the validation jobs report.
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -211,11 +212,16 @@ class Warehouse:
             "record_id",
             "population",
         )
-        joined = cells.join(
-            records,
-            (cells["country_norm"] == records["p_norm"]) & (cells["year"] == records["p_year"]),
-            "left",
+        years = [int(c[1:]) for c in self.sources.gdp_sheet.columns if re.fullmatch(r"y\d{4}", c)]
+        records = records.where(F.col("p_year").isin(years))
+        same = (cells["country_norm"] == records["p_norm"]) & (cells["year"] == records["p_year"])
+        # An inner join lets Spark split a territory with very many records; a left join would not.
+        matched = cells.join(records, same).drop("p_norm", "p_year")
+        known = records.select("p_norm", "p_year").distinct()
+        alone = cells.join(
+            known, (cells["country_norm"] == known["p_norm"]) & (cells["year"] == known["p_year"]), "left_anti"
         )
+        joined = matched.unionByName(alone, allowMissingColumns=True)
         return joined.select("line_id", "year", "country_norm", "gdp_value", "record_id", "population")
 
     @cached_property

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -11,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint directory.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``; the
-    library never replaces it.  Only when nothing is configured (a local session)
-    a fresh temporary folder is taken.
+    It is the one already set on the context, else the folder named by
+    ``spark.checkpoint.dir``.  Only a local session without either takes a fresh temporary
+    folder; on a cluster, executors and driver would see different disks, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="strata-checkpoints-"))
     return sc.getCheckpointDir()
 
@@ -27,17 +30,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession) -> str:
     """A shared folder for tables the jobs write (staging, warehouse, streams).
 
-    It is the checkpoint directory's parent setting, ``spark.checkpoint.dir``,
-    when set; otherwise a fresh local temporary folder.
+    It lies in the folder named by ``spark.checkpoint.dir``, which stays the same from session to
+    session; without that setting, in the session's checkpoint directory.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    base = configured.rstrip("/") if configured else tempfile.mkdtemp(prefix="strata-work-")
-    return f"{base}/strata-work"
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/strata-work"
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under ``work_root`` for one run."""
-    return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+def folder_root(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder under ``work_root`` of one job over one source folder: the same on each run,
+    so that a stream resumes and a refresh finds the version before."""
+    return f"{work_root(spark)}/{purpose}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
 
 
 def local_session(

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.sources import schemas
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with the declared schema of ``name``."""
-    return spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet`` with the declared schema of ``name``.
+
+    The GDP sheet has a column per year; all that the table holds are read, whether or not
+    the schema knows them.
+    """
+    path, schema = f"{folder}/{name}.parquet", schemas.RAW_SCHEMAS[name]
+    if name != "gdp_sheet":
+        return spark.read.schema(schema).parquet(path)
+    found = spark.read.parquet(path)
+    years = sorted(c for c in found.columns if re.fullmatch(r"y\d{4}", c))
+    return found.select(*[F.col(f.name).cast(f.dataType) for f in schema if not re.fullmatch(r"y\d{4}", f.name)], *years)
 
 
 @dataclass(frozen=True)

@@ -89,7 +89,7 @@ def test_strip_and_lower_match_python(spark, names):
 
 
 @settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(names=st.lists(st.text(alphabet=st.sampled_from(list("abcXYZéü'-,.() 1")), max_size=20), min_size=1, max_size=20))
+@given(names=st.lists(st.text(alphabet=st.sampled_from(list("abcXYZéüß'-,.() 1")), max_size=20), min_size=1, max_size=20))
 def test_title_case_matches_python_title(spark, names):
     got = _eval(spark, names, title_case)
     assert got == [n.title() for n in names]

@@ -2,6 +2,9 @@
 
 import pytest
 
+from strata.functions.text import title_case
+from strata.plans.ingest import gdp_cells
+from strata.sources.tables import read_table
 from strata import jobs
 
 
@@ -51,3 +54,23 @@ def test_approx_year_counts_within_five_percent(spark, data_root):
     for r in real:
         assert est[r.year_int].records == r.n
         assert abs(est[r.year_int].countries_estimate - r.c) <= 0.05 * r.c
+
+
+def test_new_year_columns_reach_the_warehouse(spark, tmp_path):
+    """A made-up sheet with years that the declared schema does not know."""
+    sheet = spark.createDataFrame(
+        [(1, "book", 2, "Kestria", "5", "7")],
+        "line_id long, workbook string, sheet_row int, country string, y2018 string, y2026 string",
+    )
+    sheet.write.parquet(str(tmp_path / "gdp_sheet.parquet"))
+    found = read_table(spark, str(tmp_path), "gdp_sheet")
+    aliases = spark.createDataFrame([], "alias string, canonical string")
+    cells = gdp_cells(found, aliases).select("year", "value").collect()
+    assert sorted(map(tuple, cells)) == [(2018, "5"), (2026, "7")]
+
+
+def test_initial_sharp_s_keeps_one_capital(spark):
+    df = spark.createDataFrame([("ßab",)], "s string")
+    once = df.select(title_case("s").alias("s"))
+    assert once.first()[0] == "Ssab"
+    assert once.select(title_case("s")).first()[0] == "Ssab"
