@@ -130,7 +130,9 @@ def default_selections(wh: Warehouse, seed: int = DEFAULT_SEED, picks: int = DEF
     cost = _cost_rows(wh).select(F.lit("cost_of_living").alias("list_name"), "country_name").distinct()
     heat = _heatmap_rows(wh).select(F.lit("heatmap").alias("list_name"), "country_name").distinct()
     names = cost.unionByName(heat)
-    numbered = sequence_numbers(names, [F.col("list_name"), F.col("country_name")], "seq")
+    numbered = sequence_numbers(names, [F.col("list_name"), F.col("country_name")], "seq").withColumn(
+        "seq", F.col("seq").cast("int")
+    )
     bounds = numbered.groupBy("list_name").agg(F.min("seq").alias("first"), F.count(F.lit(1)).alias("available"))
     positioned = numbered.join(F.broadcast(bounds), "list_name").withColumn(
         "position", (F.col("seq") - F.col("first") + 1).cast("int")

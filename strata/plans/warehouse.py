@@ -97,7 +97,9 @@ class Warehouse:
         """
         source = self.gdp if "gdp_rows" not in self.__dict__ and self._staged else self.gdp_rows
         firsts = source.groupBy("country_norm").agg(F.min("line_id").alias("first_line_id"))
-        keyed = sequence_numbers(firsts, [F.col("first_line_id")], "country_key")
+        keyed = sequence_numbers(firsts, [F.col("first_line_id")], "country_key").withColumn(
+            "country_key", F.col("country_key").cast("int")
+        )
         return keyed.select("country_key", "country_norm", "first_line_id")
 
     @cached_property
