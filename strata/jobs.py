@@ -10,10 +10,12 @@ folder named by the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.plans import audits, charts, checks, refresh, reports
+from strata.plans import audits, charts, checks, published, refresh, reports, suggestions, trends
 from strata.plans.warehouse import Warehouse
 from strata.session import folder_root
+from strata.sources.catalog import create_warehouse
 from strata.sources.store import TableStore
 from strata.sources.tables import Sources, read_table
 from strata.streaming import staging as streams
@@ -224,6 +226,61 @@ def default_selections(spark: SparkSession, folder: str) -> DataFrame:
     return charts.default_selections(warehouse(spark, folder))
 
 
+def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return suggestions.alias_suggestions(Sources.from_folder(spark, folder))
+
+
+def region_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.region_quality_trend(warehouse(spark, folder))
+
+
+# ------------------------------------------------------- published warehouses
+
+# The published version that these jobs read; the comparison also reads the one before.
+CURRENT_VERSION = 2
+
+
+def _published(spark: SparkSession, folder: str, name: str, version: int = CURRENT_VERSION) -> DataFrame:
+    return spark.read.parquet(f"{folder}/published_{name}.parquet").where(F.col("version") == version)
+
+
+def country_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return published.country_growth(_published(spark, folder, "fact"), _published(spark, folder, "country"))
+
+
+def indicator_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return published.indicator_correlations(_published(spark, folder, "fact"), _published(spark, folder, "quality"))
+
+
+def published_warehouse_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the published warehouse's tables in the catalog and answer all reports from them."""
+    names = {
+        "dim_country": "country",
+        "dim_time": "time",
+        "dim_quality_of_life": "quality",
+        "fact_country_metrics": "fact",
+    }
+    database = create_warehouse(spark, {table: _published(spark, folder, name) for table, name in names.items()})
+    regions = read_table(spark, folder, "region_members")
+    return published.all_reports(published.StoredWarehouse.from_catalog(spark, database, regions))
+
+
+def population_revision_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the stored facts with revised populations under ``root`` (default: the work root)."""
+    base = root or folder_root(spark, "revisions", folder)
+    return published.merge_population(
+        TableStore(spark, base),
+        _published(spark, folder, "fact"),
+        _published(spark, folder, "country"),
+        warehouse(spark, folder).population,
+    )
+
+
+def warehouse_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    tables = [spark.read.parquet(f"{folder}/published_{t}.parquet") for t in ("country", "time", "quality", "fact")]
+    return published.snapshot_diff(*tables, old=CURRENT_VERSION - 1, new=CURRENT_VERSION)
+
+
 # ------------------------------------------------------------ writing jobs
 
 def stage_sources(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

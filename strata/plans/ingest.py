@@ -68,6 +68,22 @@ def cells_of_rows(rows: DataFrame) -> DataFrame:
     return unpivot_prefixed(rows, ids, "y", "year", "value").select(*GDP_COLUMNS)
 
 
+def gdp_layouts(sheets: list[DataFrame], aliases: DataFrame) -> DataFrame:
+    """Cells of workbooks in several layouts, with ``layout`` (``wide`` or ``long``).
+
+    Each of ``sheets`` holds the workbooks of one header.  One with a column ``year`` is long: it
+    has a line per year already and passes through.  The others are wide, and each gives
+    rows for the years of its own header alone.
+    """
+    out = None
+    for sheet in sheets:
+        long = "year" in sheet.columns
+        cells = gdp_rows(sheet, aliases).select(*GDP_COLUMNS) if long else gdp_cells(sheet, aliases)
+        cells = cells.withColumn("layout", F.lit("long" if long else "wide"))
+        out = cells if out is None else out.unionByName(cells)
+    return out
+
+
 def population_rows(population_records: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per population record with its named fields as columns.
 

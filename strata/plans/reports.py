@@ -25,7 +25,7 @@ def country_regions(wh: Warehouse, default_region: str = DEFAULT_REGION) -> Data
     return lookup_with_default(
         wh.dim_country,
         F.lower("country_name"),
-        wh.sources.region_members,
+        wh.region_members,
         F.lower("country_name"),
         "region",
         default_region,

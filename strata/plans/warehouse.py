@@ -260,6 +260,10 @@ class Warehouse:
 
     # ------------------------------------------------------------ stored values
 
+    @property
+    def region_members(self) -> DataFrame:
+        return self.sources.region_members
+
     @cached_property
     def stored_fact(self) -> DataFrame:
         """The fact as the warehouse stores it: money rounded half-up to cents."""
