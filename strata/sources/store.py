@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,9 @@ class TableStore:
     def current_version(self) -> str | None:
         try:
             manifest = self.spark.read.parquet(f"{self.root}/{MANIFEST}")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = manifest.agg(F.max("version")).first()
         return row[0] if row else None
