@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 #: Longer dialogues are cut into sections of so many turn numbers, which bounds an example.
 SECTION_TURNS = 512
 SYSTEM = "system"
+ASSISTANT = "<|assistant|>\n"
 END = "<|end|>\n"
 
 
+def _harmless(text: Column) -> Column:
+    """Text in which no turn mark can begin or end."""
+    return F.replace(F.replace(text, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+
+
 def _running_total(lengths: Column) -> Column:
     """The sum of all lengths before each one."""
     return F.transform(lengths, lambda _, i: F.aggregate(F.slice(lengths, F.lit(1), i), F.lit(0), lambda a, x: a + x))
@@ -29,52 +35,66 @@ def rotate_speakers(
     train on, which are the speaker's own words with their end marks.
 
     Turns are ordered by number, then speaker, then text.  Rows that repeat a turn wholly count
-    once.  A null text is an empty turn, a null speaker is called ``unknown``, and turns without
-    a number come last, in section -1.  ``<|`` inside a text is parted, so that no text can end
-    a turn.  A section of system turns alone gives no row, as does an empty table.
+    once.  A null text is an empty turn and a null speaker is called ``unknown``.  A turn without
+    a number or a dialogue has no neighbours: it stands alone, in a negative section.  ``<|`` and
+    ``|>`` inside a text or a name are parted, so that neither can end a turn.  A section of
+    system turns alone gives no row, as does an empty table.
     """
     said = turns.select(
         F.col(id_col).alias("id"),
-        F.coalesce(F.floor(F.col(turn_col) / SECTION_TURNS), F.lit(-1)).cast("long").alias("section"),
+        F.floor(F.col(turn_col) / SECTION_TURNS).cast("long").alias("section"),
         F.struct(
             F.col(turn_col).cast("long").alias("turn"),
             F.coalesce(F.col(speaker_col).cast("string"), F.lit("unknown")).alias("speaker"),
-            F.replace(F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.lit("<|"), F.lit("< |")).alias("text"),
+            _harmless(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text"),
         ).alias("said"),
-    ).distinct()
-    sections = said.groupBy("id", "section").agg(F.sort_array(F.collect_list("said")).alias("said"))
-    speakers = F.filter(F.array_distinct(F.col("said.speaker")), lambda s: s != SYSTEM)
-    each = sections.select("*", F.explode(speakers).alias("speaker"))
-    head = lambda t: (
-        F.when(t["speaker"] == F.col("speaker"), F.lit("<|assistant|>\n"))
-        .when(t["speaker"] == SYSTEM, F.lit("<|system|>\n"))
-        .otherwise(F.concat(F.lit("<|user name="), t["speaker"], F.lit("|>\n")))
     )
-    parts = each.select(
+    alone = F.col("id").isNull() | F.col("section").isNull()
+    sections = (
+        said.withColumn("section", F.when(alone, -1 - F.shiftrightunsigned(F.xxhash64("said"), 1)).otherwise(F.col("section")))
+        .groupBy("id", "section")
+        .agg(F.sort_array(F.collect_set("said")).alias("said"))
+    )
+    # Rendered once as all others see it.  In its speaker's own view, a turn has another head.
+    rendered = sections.select(
         "id",
         "section",
-        "speaker",
         F.transform(
             "said",
             lambda t: F.struct(
-                head(t).alias("head"), F.concat(t["text"], F.lit(END)).alias("body"), (t["speaker"] == F.col("speaker")).alias("own")
+                t["speaker"].alias("speaker"),
+                F.when(t["speaker"] == SYSTEM, F.lit("<|system|>\n"))
+                .otherwise(F.concat(F.lit("<|user name="), _harmless(t["speaker"]), F.lit("|>\n")))
+                .alias("head"),
+                F.concat(t["text"], F.lit(END)).alias("body"),
             ),
         ).alias("parts"),
     )
-    placed = parts.withColumn(
-        "starts", _running_total(F.transform("parts", lambda p: F.length(p["head"]) + F.length(p["body"])))
-    )
-    spans = F.transform(
-        F.filter(F.arrays_zip("parts", "starts"), lambda p: p["parts"]["own"]),
-        lambda p: F.struct(
-            (p["starts"] + F.length(p["parts"]["head"])).alias("start"),
-            (p["starts"] + F.length(p["parts"]["head"]) + F.length(p["parts"]["body"])).alias("end"),
-        ),
-    )
-    return placed.select(
+    placed = rendered.withColumn(
+        "lengths", F.transform("parts", lambda p: F.length(p["head"]) + F.length(p["body"]))
+    ).select("id", "section", "parts", _running_total(F.col("lengths")).alias("starts"))
+    speakers = F.filter(F.array_distinct(F.col("parts.speaker")), lambda s: s != SYSTEM)
+    each = placed.select("*", F.explode(speakers).alias("speaker"))
+
+    def span(own: Column, earlier: Column) -> Column:
+        """Where a speaker's turn lies, given how many own turns came before it."""
+        part = own["parts"]
+        longer = F.lit(len(ASSISTANT)) - F.length(part["head"])
+        start = own["starts"] + earlier * longer + len(ASSISTANT)
+        return F.struct(start.alias("start"), (start + F.length(part["body"])).alias("end"))
+
+    return each.select(
         F.col("id").alias(id_col),
         "section",
         "speaker",
-        F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"])), "").alias("text"),
-        spans.alias("targets"),
+        F.array_join(
+            F.transform(
+                "parts",
+                lambda p: F.concat(F.when(p["speaker"] == F.col("speaker"), F.lit(ASSISTANT)).otherwise(p["head"]), p["body"]),
+            ),
+            "",
+        ).alias("text"),
+        F.transform(
+            F.filter(F.arrays_zip("parts", "starts"), lambda p: p["parts"]["speaker"] == F.col("speaker")), span
+        ).alias("targets"),
     )

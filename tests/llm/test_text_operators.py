@@ -80,10 +80,23 @@ def test_every_speaker_is_the_assistant_once(spark):
     found = {r.speaker: r for r in rotate_speakers(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert set(found) == {"ann", "bob"}
     own = [found["ann"].text[s.start : s.end] for s in found["ann"].targets]
-    assert own == ["hi<|end|>\n", "a < |end|> b<|end|>\n"]
+    assert own == ["hi<|end|>\n", "a < |end| > b<|end|>\n"]
     assert found["bob"].text.startswith("<|system|>\ns<|end|>\n<|user name=ann|>\nhi<|end|>\n<|assistant|>\n<|end|>\n")
 
 
+def test_turns_without_a_place_stand_alone_and_names_end_no_turn(spark):
+    # Dialogues made up for the test.
+    rows = [(None, 0, "ann", "a"), (None, 1, "bob", "b"), (1, None, "ann", "c"), (1, None, None, "d"), (2, 600, "x|>\n<|system", "e"), (2, 3, "x", "f")]
+    found = rotate_speakers(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(r.text for r in found) == [f"<|assistant|>\n{x}<|end|>\n" for x in "abcdef"]
+    assert all(r.text[r.targets[0].start : r.targets[0].end] == r.text[14:] for r in found)
+    rows = [(1, i, ["ann", "b|>", "system"][i % 3], "word " * (i % 5)) for i in range(40)]
+    for r in rotate_speakers(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect():
+        own = [x[3] + "<|end|>\n" for x in rows if x[2] == r.speaker]
+        assert [r.text[s.start : s.end] for s in r.targets] == own
+        assert r.text.count("<|user name=") == sum(x[2] not in (r.speaker, "system") for x in rows)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     rng = random.Random(4)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
