@@ -2,8 +2,9 @@
 
 Each rule votes good (1) or bad (-1) on a text or abstains (0).  No rule is trusted as such:
 expectation-maximisation estimates from the votes on all texts how often each rule is right,
-and each text gets the posterior probability of being good.  Texts with equal votes are alike to the model, so it runs on the counts of vote
-patterns, which are at most 3 to the number of rules, however many texts there are.
+and each text gets the posterior probability of being good.  Texts with equal votes are alike to
+the model, so it runs on the counts of vote patterns, which are at most 3 to the number of rules,
+however many texts there are.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ WINDOW = 5
 PASSES = 8
 START = 0.9
 SPACE = r"[\x20\x09-\x0D]+"
+BLANKS = " \t\n\v\f\r"
 MARKS = "#*$%&|<>"
 
 
@@ -27,63 +29,79 @@ def _bind(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a five-word window that occurs more than once."""
+def _repeated_words(windows: Column) -> Column:
+    """How many words lie in a window that occurs more than once, given all windows' hashes."""
 
-    def in_windows(hashed: Column) -> Column:
-        count = F.size(hashed) - (WINDOW - 1)
-        shifted = [F.slice(hashed, F.lit(j + 1), count) for j in range(WINDOW)]
-        return F.transform(F.arrays_zip(*shifted), lambda w: F.xxhash64(w))
-
-    def covered(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-
-        def starts(pairs: Column) -> Column:
-            again = F.filter(
-                pairs,
-                lambda p, k: (F.get(pairs, k - 1)["h"] == p["h"]).eqNullSafe(True)
-                | (F.get(pairs, k + 1)["h"] == p["h"]).eqNullSafe(True),
-            )
-            return F.sort_array(F.transform(again, lambda p: p["i"]))
-
-        def length(places: Column) -> Column:
-            reach = F.transform(places, lambda p, k: F.least(F.lit(WINDOW), F.coalesce(F.get(places, k + 1) - p, F.lit(WINDOW))))
-            return F.aggregate(reach, F.lit(0), lambda a, x: a + x)
-
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(
-            _bind(_bind(ordered, starts), length)
+    def starts(pairs: Column) -> Column:
+        again = F.filter(
+            pairs,
+            lambda p, k: (F.get(pairs, k - 1)["h"] == p["h"]).eqNullSafe(True)
+            | (F.get(pairs, k + 1)["h"] == p["h"]).eqNullSafe(True),
         )
+        return F.sort_array(F.transform(again, lambda p: p["i"]))
 
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    return F.when(F.size(words) <= WINDOW, F.lit(0)).otherwise(_bind(_bind(hashed, in_windows), covered))
+    def length(places: Column) -> Column:
+        reach = F.transform(places, lambda p, k: F.least(F.lit(WINDOW), F.coalesce(F.get(places, k + 1) - p, F.lit(WINDOW))))
+        return F.aggregate(reach, F.lit(0), lambda a, x: a + x)
 
+    ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(
+        _bind(_bind(ordered, starts), length)
+    )
 
-def text_measures(text: Column) -> dict[str, Column]:
-    """Counts over a whole text; a null text has none of anything."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    words = F.filter(F.split(text, SPACE), lambda w: w != "")
 
-    def counted(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            _repeated_words(words).cast("long").alias("n_repeat_words"),
-            F.size(F.array_distinct(words)).alias("n_distinct"),
-        )
+def text_measures(texts: DataFrame) -> DataFrame:
+    """Counts over the whole texts of ``(id, text)``; a null text has none of anything.
 
-    lines = F.filter(F.split(text, "\n"), lambda x: F.regexp_replace(x, SPACE, "") != "")
-    return {
-        "counts": _bind(words, counted),
-        "word_chars": F.length(F.regexp_replace(text, SPACE, "")).cast("long"),
-        "n_symbols": F.length(F.regexp_replace(text, f"[^{MARKS}]+", "")).cast("long"),
-        "lines": _bind(
-            lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup"))
-        ),
-        "n_upper": F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")),
-        "n_letters": F.length(F.regexp_replace(text, r"\P{L}+", "")),
-        "n_noise": F.regexp_count(text, F.lit("[#*$%&]{2,}")),
-        "n_cells": F.regexp_count(text, F.lit(r"\|")),
-        "n_shouts": F.length(F.regexp_replace(text, "[^!?]+", "")),
-    }
+    Each step is a projection of its own, so that what several counts share is computed once.
+    """
+    whole = texts.select("id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    trimmed = whole.withColumn("trimmed", F.btrim("text", F.lit(BLANKS)))
+    parted = trimmed.select(
+        "id",
+        F.when(F.col("trimmed") == "", F.array().cast("array<string>")).otherwise(F.split("trimmed", SPACE)).alias("words"),
+        F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "").alias("lines"),
+        F.regexp_count("text", F.lit("[#*$%&]{2,}")).alias("n_noise"),
+    )
+    joined = parted.select(
+        "id",
+        "n_noise",
+        F.size("words").cast("long").alias("n_words"),
+        F.transform("words", lambda w: F.xxhash64(w)).alias("hashed"),
+        F.array_join("words", "").alias("joined"),
+        F.size("lines").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+    )
+    size = F.size("hashed") - (WINDOW - 1)
+    shifted = [F.slice("hashed", F.lit(j + 1), size).alias(str(j)) for j in range(WINDOW)]
+    windows = F.when(size > 1, F.transform(F.arrays_zip(*shifted), lambda w: F.xxhash64(w)))
+    reduced = joined.select(
+        "id",
+        "n_words",
+        "n_noise",
+        "n_lines",
+        "n_dup_lines",
+        F.length("joined").cast("long").alias("word_chars"),
+        F.size(F.array_distinct("hashed")).alias("n_distinct"),
+        F.coalesce(windows, F.array().cast("array<bigint>")).alias("windows"),
+        F.regexp_replace("joined", f"[^{MARKS}!?]+", "").alias("marks"),
+        F.regexp_replace("joined", r"\P{L}+", "").alias("letters"),
+    )
+    return reduced.select(
+        "id",
+        "n_words",
+        "word_chars",
+        F.length(F.regexp_replace("marks", "[!?]+", "")).cast("long").alias("n_symbols"),
+        "n_dup_lines",
+        _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
+        "n_lines",
+        "n_distinct",
+        F.length(F.regexp_replace("letters", r"[^\p{Lu}]+", "")).alias("n_upper"),
+        F.length("letters").alias("n_letters"),
+        "n_noise",
+        F.length(F.regexp_replace("marks", r"[^|]+", "")).alias("n_cells"),
+        F.length(F.regexp_replace("marks", "[^!?]+", "")).alias("n_shouts"),
+    )
 
 
 #: When each rule votes bad, and when it votes good otherwise.  Most rules know one kind of
@@ -152,20 +170,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A null text counts as an empty one, which fails.  Ids may be null or repeat: every row is
     judged by its own text.  An empty table gives an empty one.
     """
-    measured = docs.select(F.col(id_col).alias("id"), *[c.alias(n) for n, c in text_measures(F.col(text_col)).items()])
-    measures = measured.select(
-        "id",
-        "counts.*",
-        "word_chars",
-        "n_symbols",
-        F.col("lines.n_dup").cast("long").alias("n_dup_lines"),
-        F.col("lines.n").alias("n_lines"),
-        "n_upper",
-        "n_letters",
-        "n_noise",
-        "n_cells",
-        "n_shouts",
-    )
+    measures = text_measures(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     voted = written_copy(measures.select("*", *[_vote(*rule).alias(name) for name, rule in RULES.items()]))
     patterns = written_copy(voted.groupBy(*RULES).agg(F.count(F.lit(1)).alias("n")).coalesce(1))
     quality = 1 / (1 + F.exp(-_log_odds(learn_votes(patterns))))
