@@ -188,8 +188,10 @@ def _scorer(filter_: LogFrequencyFilter, total: int, distinct: int, frequent: tu
                 term = np.log10(double + PRIOR * (single + 0.5) / all_mass) - np.log10(single + PRIOR)
                 # Each text's contexts are its tokens with the end first instead of last: the same sum.
                 score = np.bincount(text, weights=np.where(own, term, 0.0), minlength=len(row))
+                # Sums need no slice's counts, so they are dealt evenly.
+                anywhere = int(_slice_of(mix(row[:1].astype(np.uint64)), filter_.slices)[0])
                 if frequent is None:
-                    yield _packed([(0, row, score)], ["slice", "rows", "scores"])
+                    yield _packed([(anywhere, row, score)], ["slice", "rows", "scores"])
                     continue
                 keys, counts = frequent
                 place = np.minimum(np.searchsorted(keys, tokens), max(0, len(keys) - 1))
@@ -199,7 +201,7 @@ def _scorer(filter_: LogFrequencyFilter, total: int, distinct: int, frequent: tu
                 known = np.bincount(text[found], minlength=len(row))
                 size = np.diff(at) + 1
                 yield _packed(
-                    [(int(row[0]) % filter_.slices, row, score, base, known, size)],
+                    [(anywhere, row, score, base, known, size)],
                     ["slice", "rows", "scores", "bases", "known", "sizes"],
                 )
                 ask, whose, of = tokens[~found], row[text[~found]], of[~found]
@@ -216,6 +218,7 @@ def _scorer(filter_: LogFrequencyFilter, total: int, distinct: int, frequent: tu
     return scored
 
 
+_SUMS = (("scores", "f8"), ("bases", "f8"), ("known", "i8"), ("sizes", "i8"))
 _PACKED = ("rows", "scores", "bases", "known", "sizes", "asked")
 
 
@@ -250,8 +253,9 @@ def _answer(rows: pa.Table) -> pa.Table:
             sums = [np.zeros(len(number)), np.bincount(back, weights=np.log10(count + 0.5)), np.bincount(back, weights=known)]
             parts.append((*sums, np.zeros(len(number))))
         else:
-            get = lambda name, kind: np.frombuffer(rows.column(name)[i].as_py(), kind)
-            parts.append((get("scores", "f8"), get("bases", "f8"), get("known", "i8"), get("sizes", "i8")))
+            # Only the first reading of the texts has more than scores.
+            sums = [(rows.column(name)[i].as_py(), kind) for name, kind in _SUMS]
+            parts.append([np.zeros(len(number), kind) if x is None else np.frombuffer(x, kind) for x, kind in sums])
         text.append(number)
     if not text:
         return pa.table({k: pa.array([], t) for k, t in _ANSWER})

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
+from strata.llm import ngram_model
 from strata.llm.decontamination import benchmark_leaks
 from strata.llm.dialogues import rotate_speakers
 from strata.llm.html_text import extract_text, text_blocks
@@ -132,3 +133,22 @@ def test_base_scores_equal_plain_counts(spark):
         assert (r.n_tokens, r.n_known) == (len(own), sum(w in counts for w in own))
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 0.5) / mass) for w in own), rel_tol=1e-9)
         assert r.score < 0
+
+
+def test_scores_are_the_same_from_a_filter_in_parts(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = ODD + [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(200)) for _ in range(30)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(ngram_model, "SLICE_WORDS", 600)
+
+    def scores():
+        return {r.doc_id: r for r in score_texts(table, table.where("doc_id < 30")).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(ngram_model, "FILTER_BYTES", 1)
+    parts = scores()
+    assert set(parts) == set(whole) == set(range(len(texts)))
+    for i, r in parts.items():
+        assert (r.n_tokens, r.n_known) == (whole[i].n_tokens, whole[i].n_known)
+        assert math.isclose(r.base_score, whole[i].base_score, rel_tol=1e-9)
+        assert math.isclose(r.score, whole[i].score, rel_tol=1e-9)
