@@ -1,11 +1,12 @@
 """Main text of web pages through wrappers inferred from pages of the same host.
 
-A page is a stream of text blocks, each labelled with the tags around it.  Runs of equal
-groups in a stream fold into one repeated group.  The streams of a host are then aligned one
-by one with its wrapper, a regular expression without unions: a mismatch makes the unmatched
-blocks optional, and a block whose text differs between pages becomes a slot.  The slots in
-the article part of the wrapper are the page's main text; fixed texts and the slots of menus,
-notices and the like are not.
+A page is a stream of text blocks, each labelled with the tags around it; menus, notices and
+the like are left out.  Runs of equal groups in a stream fold into one repeated group.  The
+streams of a host are then aligned one by one with its wrapper, a regular expression without
+unions: a mismatch makes the unmatched blocks optional, and a block whose text differs between
+pages becomes a slot.  What fills a page's slots and groups is its main text; a text that stays
+the same on all pages with its place in the wrapper is not.  If a page marks its article, only
+that part of it counts.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ _ASIDE = "!"
 #: Streams of a host are first aligned in so many parts, so that a hot host is shared out.
 PARTS = 16
 LONGEST_GROUP = 4
-#: A wrapper needs so many pages before a text that all of them have counts as fixed.
+#: A text counts as fixed once so many different pages have it in one place of the wrapper.
 FIXED_PAGES = 5
 
 
@@ -94,7 +95,7 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
 
 def fold(stream: list[tuple]) -> list[tuple]:
     """Runs of equal groups as one repeated group.  An item is ``(labels, text, repeated,
-    optional)``, where ``text`` is a checksum, or None for a slot."""
+    optional, pages)``, where ``text`` is a checksum, or None for a slot."""
     for width in range(1, LONGEST_GROUP + 1):
         out, i = [], 0
         while i < len(stream):
@@ -103,7 +104,7 @@ def fold(stream: list[tuple]) -> list[tuple]:
             while end + width <= len(stream) and [x[0] for x in stream[end : end + width]] == group:
                 end += width
             if end > i + width:
-                out.append((tuple(y for x in group for y in x), None, True, False))
+                out.append((tuple(y for x in group for y in x), None, True, False, stream[i][4]))
                 i = end
             else:
                 out.append(stream[i])
@@ -120,9 +121,9 @@ def align(wrapper: list[tuple], stream: list[tuple]) -> list[tuple]:
     for kind, a, b, c, d in SequenceMatcher(None, ours, theirs, autojunk=False).get_opcodes():
         if kind == "equal":
             for x, y in zip(wrapper[a:b], stream[c:d]):
-                out.append((x[0], x[1] if x[1] == y[1] else None, x[2] or y[2], x[3] or y[3]))
+                out.append((x[0], x[1] if x[1] == y[1] else None, x[2] or y[2], x[3] or y[3], x[4] + y[4]))
         else:
-            out += [(*x[:3], True) for x in wrapper[a:b] + stream[c:d]]
+            out += [(*x[:3], True, x[4]) for x in wrapper[a:b] + stream[c:d]]
     return fold_options(out)
 
 
@@ -131,67 +132,77 @@ def fold_options(wrapper: list[tuple]) -> list[tuple]:
     out: list[tuple] = []
     for item in wrapper:
         if out and item[3] and out[-1][3] and item[0] == out[-1][0]:
-            out[-1] = (item[0], None, True, True)
+            out[-1] = (item[0], None, True, True, max(item[4], out[-1][4]))
         else:
             out.append(item)
     return out
 
 
-def main_labels(wrapper: list[tuple], pages: int) -> list[str]:
-    """The labels whose text is main text."""
-    plain = {y for x in wrapper for y in x[0] if _ASIDE not in y}
-    article = {y for y in plain if {"article", "main"} & set(y.split("/"))}
-    fixed = {x[0][0] for x in wrapper if x[1] is not None and not x[3] and len(x[0]) == 1} if pages >= FIXED_PAGES else set()
-    slots = {y for x in wrapper if x[1] is None for y in x[0]}
-    return sorted(article or (plain - (fixed - slots)))
+def _block_key(label: str, text: int) -> str:
+    return f"{text} {label}"
+
+
+def fixed_blocks(wrapper: list[tuple]) -> list[str]:
+    """The blocks that belong to the host's template."""
+    return sorted({_block_key(x[0][0], x[1]) for x in wrapper if x[1] is not None and x[4] >= FIXED_PAGES})
+
+
+def main_text(blocks: list[tuple[str, str]], fixed: set[str]) -> list[str]:
+    """The texts of a page that fill slots and groups of its host's wrapper.  A page that has
+    nothing but fixed texts keeps them."""
+    plain = [x for x in blocks if _ASIDE not in x[0]]
+    own = [x for x in plain if {"article", "main"} & set(x[0].split("/"))] or plain
+    filled = [x for x in own if _block_key(x[0], _checksum(x[1])) not in fixed] if fixed else own
+    return [text for _, text in filled or own]
+
+
+def _checksum(text: str) -> int:
+    return crc32(text.encode("utf-8", "replace"))
 
 
 def _pack(wrapper: list[tuple]) -> str:
-    return "\n".join("\t".join([" ".join(x[0]), "" if x[1] is None else str(x[1]), "+" * x[2], "?" * x[3]]) for x in wrapper)
+    return "\n".join("\t".join([" ".join(x[0]), "" if x[1] is None else str(x[1]), "+" * x[2], "?" * x[3], str(x[4])]) for x in wrapper)
 
 
-def _unpack(text: str) -> list[tuple]:
+def _unpack(text: str, times: int) -> list[tuple]:
+    """A packed wrapper that stands for so many equal ones."""
     items = (x.split("\t") for x in text.split("\n") if x)
-    return [(tuple(a.split(" ")), int(b) if b else None, bool(c), bool(d)) for a, b, c, d in items]
+    return [(tuple(a.split(" ")), int(b) if b else None, bool(c), bool(d), int(e) * times) for a, b, c, d, e in items]
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [
-            _pack(fold([((label,), crc32(text.encode("utf-8", "replace")), False, False) for label, text in text_blocks(x or "")]))
-            for x in batch.column(1).to_pylist()
-        ]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], names=["host", "wrapper"])
+        found, pages = [], []
+        for html in batch.column(1).to_pylist():
+            blocks = [x for x in text_blocks(html or "") if _ASIDE not in x[0]]
+            found.append(_pack(fold([((label,), _checksum(text), False, False, 1) for label, text in blocks])))
+            pages.append(_checksum("\n".join(text for _, text in blocks)))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(found, pa.string()), pa.array(pages, pa.int64())], names=["host", "wrapper", "page"]
+        )
 
 
 def _align_all(rows: pa.Table) -> pa.Table:
     wrapper: list[tuple] | None = None
-    seen = set()
-    for text in rows.column("wrapper").to_pylist():
-        stream = _unpack(text)
-        # A stream that adds neither labels nor texts changes nothing.
-        shape = tuple(stream)
-        if shape not in seen:
-            seen.add(shape)
-            wrapper = stream if wrapper is None else align(wrapper, stream)
-    pages = sum(rows.column("pages").to_pylist())
-    host = rows.column("host")[0].as_py()
+    for text, times in zip(rows.column("wrapper").to_pylist(), rows.column("times").to_pylist()):
+        stream = _unpack(text, times)
+        wrapper = stream if wrapper is None else align(wrapper, stream)
     return pa.table(
         {
-            "host": pa.array([host], pa.string()),
+            "host": pa.array([rows.column("host")[0].as_py()], pa.string()),
             "wrapper": [_pack(wrapper or [])],
-            "pages": [pages],
-            "labels": pa.array([main_labels(wrapper or [], pages)], pa.list_(pa.string())),
+            "times": [1],
+            "fixed": pa.array([fixed_blocks(wrapper or [])], pa.list_(pa.string())),
         }
     )
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for html, labels in zip(batch.column(1), batch.column(2)):
-            keep = set(labels.as_py() or ())
-            out.append("\n\n".join(text for label, text in text_blocks(html.as_py() or "") if label in keep))
+        out = [
+            "\n\n".join(main_text(text_blocks(html.as_py() or ""), set(fixed.as_py() or ())))
+            for html, fixed in zip(batch.column(1), batch.column(2))
+        ]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(out, pa.string()), pa.array([len(x) for x in out], pa.int64())],
             names=["row", "text", "n_chars"],
@@ -211,25 +222,25 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         host.alias("host"),
         F.col(html_col).cast("string").alias("html"),
     )
-    # Texts matter for slots only: one checksum a label is enough to see whether they differ.
+    # Copies of a page count once, whatever their menus and notices say.
     streams = (
         source.select("host", "html")
-        .mapInArrow(_streams, "host string, wrapper string")
+        .mapInArrow(_streams, "host string, wrapper string, page long")
         .groupBy("host", "wrapper")
-        .agg(F.count(F.lit(1)).alias("pages"))
+        .agg(F.count_distinct("page").alias("times"))
     )
-    kind = "host string, wrapper string, pages long, labels array<string>"
+    kind = "host string, wrapper string, times long, fixed array<string>"
     parts = (
         streams.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)))
         .groupBy("host", "part")
         .applyInArrow(_align_all, kind)
-        .drop("labels")
+        .drop("fixed")
     )
-    wrappers = written_copy(parts.groupBy("host").applyInArrow(_align_all, kind).select("host", "labels"))
+    wrappers = written_copy(parts.groupBy("host").applyInArrow(_align_all, kind).select("host", "fixed"))
     row = source.schema["row"].dataType.simpleString()
     return (
         source.join(wrappers, "host", "left")
-        .select("row", "html", "labels")
+        .select("row", "html", "fixed")
         .mapInArrow(_texts, f"row {row}, text string, n_chars long")
         .select(F.col("row.id").alias(id_col), F.col("row.url").alias(url_col), "text", "n_chars")
     )

@@ -34,6 +34,28 @@ def test_main_text_leaves_out_menus_and_comments(spark):
     assert (found[2].text, found[2].n_chars) == ("", 0)
 
 
+def _page_texts(spark, pages):
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_main_text_of_a_host_with_two_layouts(spark):
+    # Pages made up for the test: half of them mark their article, and all say the same in one place.
+    marked = [f"<body><div>Hello</div><article><h2>Daily news</h2><h1>A{i}</h1><p>one {i}<p>two</article>" for i in range(6)]
+    bare = [f"<body><div><h2>All offers</h2><h1>B{i}</h1><p>three {i}</div><footer>end</footer>" for i in range(6)]
+    assert _page_texts(spark, marked + bare) == [f"A{i}\n\none {i}\n\ntwo" for i in range(6)] + [
+        f"B{i}\n\nthree {i}" for i in range(6)
+    ]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    # Copies made up for the test; only their menus differ.
+    copies = [f"<body><nav>menu {i}</nav><div><h1>Title</h1><p>text</div>" for i in range(9)]
+    assert _page_texts(spark, copies) == ["Title\n\ntext"] * 9
+    assert _page_texts(spark, [*copies, "<body><div><h1>Title</h1><p>other</div>"])[0] == "Title\n\ntext"
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"aa": ["th", "ing", "er", "and"], "bb": ["ción", "os", "ado", "que"]}
