@@ -18,31 +18,45 @@ from strata.llm.queries import tokenizer_file
 from strata.session import written_copy
 
 
-def _those(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Documents whose id is (or, by ``left_anti``, is not) among ``ids``.  A null id equals a
-    null id; rows that repeat an id stay or go together."""
-    ids = ids.select(F.col("doc_id").alias("_chosen_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_chosen_id")), how)
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """A written copy whose rows have a number each: ids may be null or repeat, and verdicts
+    must meet the very rows that they are about."""
+    return written_copy(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _those(docs: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Documents whose row is (or, by ``left_anti``, is not) among ``rows``."""
+    return docs.join(rows.select(ROW), ROW, how).drop(ROW)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _those(docs, judge_quality(docs).where("kept"))
+    docs = _numbered(docs)
+    return _those(docs, judge_quality(docs, ROW).where("kept"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told."""
-    return _those(docs, identify_languages(docs, learn_languages(docs)).where("accepted"))
+    docs = _numbered(docs)
+    return _those(docs, identify_languages(docs, learn_languages(docs), ROW).where("accepted"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _those(docs, near_duplicates(docs).where("kept"))
+    """Keep one document of each group of near duplicates: that with the least id."""
+    docs = _numbered(docs)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    groups = near_duplicates(docs, ROW).select(ROW, "component_id")
+    kept = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first.alias("first"))
+    return _those(docs, kept.select(F.col("first")[ROW].alias(ROW)))
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a test item."""
-    return _those(docs, benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")), "left_anti")
+    docs = _numbered(docs)
+    return _those(docs, benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), ROW), "left_anti")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
