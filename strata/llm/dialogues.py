@@ -1,7 +1,8 @@
 """Chat training examples from dialogues of several speakers.
 
 Each speaker takes the assistant's place once: their turns are the training target, all others
-are named users.  System turns are context for everybody.
+are named users.  System turns are context for everybody.  A long dialogue is cut into sections;
+each begins with the system turns of those before it and with the last turns before the cut.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Longer dialogues are cut into sections of so many turn numbers, which bounds an example.
 SECTION_TURNS = 512
+#: Turns with so many numbers before a section are repeated in it as context.
+CONTEXT_TURNS = 16
 SYSTEM = "system"
 ASSISTANT = "<|assistant|>\n"
 END = "<|end|>\n"
@@ -32,7 +35,8 @@ def rotate_speakers(
     """One row per dialogue, section and speaker: ``(<id_col>, section, speaker, text, targets)``.
 
     ``text`` is the rendered section; ``targets`` lists the ``[start, end)`` character spans to
-    train on, which are the speaker's own words with their end marks.
+    train on, which are the speaker's own words with their end marks.  Turns repeated from earlier
+    sections are never trained on again.
 
     Turns are ordered by number, then speaker, then text.  Rows that repeat a turn wholly count
     once.  A null text is an empty turn and a null speaker is called ``unknown``.  A turn without
@@ -43,17 +47,27 @@ def rotate_speakers(
     said = turns.select(
         F.col(id_col).alias("id"),
         F.floor(F.col(turn_col) / SECTION_TURNS).cast("long").alias("section"),
-        F.struct(
-            F.col(turn_col).cast("long").alias("turn"),
-            F.coalesce(F.col(speaker_col).cast("string"), F.lit("unknown")).alias("speaker"),
-            _harmless(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text"),
-        ).alias("said"),
+        F.col(turn_col).cast("long").alias("turn"),
+        F.coalesce(F.col(speaker_col).cast("string"), F.lit("unknown")).alias("speaker"),
+        _harmless(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text"),
     )
+    placed_turns = said.where("id IS NOT NULL AND section IS NOT NULL")
+    cut = placed_turns.groupBy("id").agg(F.collect_set("section").alias("sections")).where(F.size("sections") > 1)
+    later = cut.select("id", F.explode("sections").alias("later"))
+    before_cut = F.col("turn") >= F.col("later") * SECTION_TURNS - CONTEXT_TURNS
+    repeated = (
+        placed_turns.join(later, "id")
+        .where((F.col("section") < F.col("later")) & ((F.col("speaker") == SYSTEM) | before_cut))
+        .select("id", F.col("later").alias("section"), "turn", "speaker", "text", F.lit(False).alias("own"))
+    )
+    turn = F.struct("turn", "speaker", "text", "own")
     alone = F.col("id").isNull() | F.col("section").isNull()
     sections = (
-        said.withColumn("section", F.when(alone, -1 - F.shiftrightunsigned(F.xxhash64("said"), 1)).otherwise(F.col("section")))
+        said.withColumn("own", F.lit(True))
+        .union(repeated)
+        .withColumn("section", F.when(alone, -1 - F.shiftrightunsigned(F.xxhash64("turn", "speaker", "text"), 1)).otherwise(F.col("section")))
         .groupBy("id", "section")
-        .agg(F.sort_array(F.collect_set("said")).alias("said"))
+        .agg(F.sort_array(F.collect_set(turn)).alias("said"))
     )
     # Rendered once as all others see it.  In its speaker's own view, a turn has another head.
     rendered = sections.select(
@@ -67,21 +81,23 @@ def rotate_speakers(
                 .otherwise(F.concat(F.lit("<|user name="), _harmless(t["speaker"]), F.lit("|>\n")))
                 .alias("head"),
                 F.concat(t["text"], F.lit(END)).alias("body"),
+                t["own"].alias("own"),
             ),
         ).alias("parts"),
     )
     placed = rendered.withColumn(
         "lengths", F.transform("parts", lambda p: F.length(p["head"]) + F.length(p["body"]))
     ).select("id", "section", "parts", _running_total(F.col("lengths")).alias("starts"))
-    speakers = F.filter(F.array_distinct(F.col("parts.speaker")), lambda s: s != SYSTEM)
+    speaking = F.filter("parts", lambda p: p["own"] & (p["speaker"] != SYSTEM))
+    speakers = F.array_distinct(F.transform(speaking, lambda p: p["speaker"]))
     each = placed.select("*", F.explode(speakers).alias("speaker"))
 
     def span(own: Column, earlier: Column) -> Column:
-        """Where a speaker's turn lies, given how many own turns came before it."""
+        """Where a speaker's turn lies, given how many of theirs came before it; null if repeated."""
         part = own["parts"]
         longer = F.lit(len(ASSISTANT)) - F.length(part["head"])
         start = own["starts"] + earlier * longer + len(ASSISTANT)
-        return F.struct(start.alias("start"), (start + F.length(part["body"])).alias("end"))
+        return F.when(part["own"], F.struct(start.alias("start"), (start + F.length(part["body"])).alias("end")))
 
     return each.select(
         F.col("id").alias(id_col),
@@ -94,7 +110,9 @@ def rotate_speakers(
             ),
             "",
         ).alias("text"),
-        F.transform(
-            F.filter(F.arrays_zip("parts", "starts"), lambda p: p["parts"]["speaker"] == F.col("speaker")), span
+        F.array_compact(
+            F.transform(
+                F.filter(F.arrays_zip("parts", "starts"), lambda p: p["parts"]["speaker"] == F.col("speaker")), span
+            )
         ).alias("targets"),
     )

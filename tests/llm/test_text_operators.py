@@ -120,6 +120,19 @@ def test_turns_without_a_place_stand_alone_and_names_end_no_turn(spark):
         assert r.text.count("<|user name=") == sum(x[2] not in (r.speaker, "system") for x in rows)
 
 
+def test_later_sections_begin_with_instructions_and_the_turns_before(spark):
+    # A dialogue made up for the test.
+    rows = [(1, 0, "system", "Be kind.")] + [(1, i, ["ann", "bob"][i % 2], f"turn {i}") for i in range(1, 1100)]
+    found = rotate_speakers(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.section, r.speaker) for r in found} == {(s, x) for s in range(3) for x in ("ann", "bob")}
+    for r in found:
+        assert r.text.startswith("<|system|>\nBe kind.<|end|>\n")
+        own = [f"{x[3]}<|end|>\n" for x in rows if x[2] == r.speaker and x[1] // 512 == r.section]
+        assert [r.text[s.start : s.end] for s in r.targets] == own
+        shown = [int(x) for x in re.findall(r"turn (\d+)", r.text)]
+        assert shown == list(range(max(1, 512 * r.section - 16), min(1100, 512 * r.section + 512)))
+
+
 def test_packing_is_an_exact_round_trip(spark):
     rng = random.Random(4)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
