@@ -54,9 +54,11 @@ def rotate_speakers(
     placed_turns = said.where("id IS NOT NULL AND section IS NOT NULL")
     cut = placed_turns.groupBy("id").agg(F.collect_set("section").alias("sections")).where(F.size("sections") > 1)
     later = cut.select("id", F.explode("sections").alias("later"))
+    near_cut = F.pmod("turn", F.lit(SECTION_TURNS)) >= SECTION_TURNS - CONTEXT_TURNS
     before_cut = F.col("turn") >= F.col("later") * SECTION_TURNS - CONTEXT_TURNS
     repeated = (
-        placed_turns.join(later, "id")
+        placed_turns.where((F.col("speaker") == SYSTEM) | near_cut)
+        .join(later, "id")
         .where((F.col("section") < F.col("later")) & ((F.col("speaker") == SYSTEM) | before_cut))
         .select("id", F.col("later").alias("section"), "turn", "speaker", "text", F.lit(False).alias("own"))
     )
