@@ -1,7 +1,8 @@
 """Licences of files, from their own text or from the nearest directory above.
 
-Each sentence that may be a licence notice becomes a sparse TF-IDF vector and is compared with
-short licence templates by cosine.  A licence file (named ``LICENSE``, ``COPYING`` and the
+Each sentence and each paragraph that may be a licence notice becomes a sparse TF-IDF vector and
+is compared with usual notices and file headers by cosine, and so is each whole text with the
+full licences in ``license_texts``.  A licence file (named ``LICENSE``, ``COPYING`` and the
 like) also covers its directory and all below it, until a directory has its own.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,18 +33,43 @@ TEMPLATES = {
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
     "Unlicense": "This is free and unencumbered software released into the public domain",
 }
-_HINT = r"(?i)licen[cs]e|public domain|redistribution"
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Standard headers of source files, and titles of licences whose name and version stand apart.
+HEADERS = [
+    ("GPL-2.0", _GNU.format("General Public License", 2)),
+    ("GPL-3.0", _GNU.format("General Public License", 3)),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", 3)),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", 3)),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+]
+_HINT = r"(?i)licen[cs]e|public domain|redistribution|permission is hereby granted"
 _FILE_NAME = r"(?i)(^|/)(un)?(licen[cs]es?|copying|notice)([.\-_][^/]*)?$"
 _TERM = r"[\p{L}\p{N}]+(?:[.\-][\p{L}\p{N}]+)*"
 
 
-def _vectors(templates: dict[str, str]) -> tuple[list[tuple[str, dict[str, float]]], dict[str, float], float]:
+def full_texts() -> list[tuple[str, str]]:
+    """Whole licences by SPDX identifier."""
+    return [(x.stem, x.read_text("utf-8")) for x in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+
+
+def _vectors(templates: list[tuple[str, str]]) -> tuple[list[tuple[str, dict[str, float]]], dict[str, float], float]:
     """Unit vectors of the templates, the rarity of their terms, and that of all other terms."""
-    terms = {name: set(re.findall(r"\w+(?:[.\-]\w+)*", text.lower())) for name, text in templates.items()}
-    every = set().union(*terms.values())
-    rarity = {t: math.log((1 + len(terms)) / (1 + sum(t in x for x in terms.values()))) + 1 for t in every}
+    terms = [(name, set(re.findall(r"[^\W_]+(?:[.\-][^\W_]+)*", text.lower()))) for name, text in templates]
+    every = set().union(*(own for _, own in terms))
+    rarity = {t: math.log((1 + len(terms)) / (1 + sum(t in x for _, x in terms))) + 1 for t in every}
     vectors = []
-    for name, own in terms.items():
+    for name, own in terms:
         norm = math.sqrt(sum(rarity[t] ** 2 for t in own))
         vectors.append((name, {t: rarity[t] / norm for t in sorted(own)}))
     return vectors, rarity, math.log(1 + len(terms)) + 1
@@ -52,8 +79,63 @@ def _map(values: dict[str, float]) -> Column:
     return F.create_map(*[F.lit(x) for pair in sorted(values.items()) for x in pair])
 
 
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
+
+
+def _full_license(text: Column, templates: list[tuple[str, str]]) -> Column:
+    """``(score, license)`` of the full licence that is most like a whole text.
+
+    Terms of equal rarity are counted together, so that long texts meet as sets."""
+    vectors, rarity, unknown = _vectors(templates)
+    alike: dict[float, list[str]] = {}
+    for term, weight in sorted(rarity.items()):
+        alike.setdefault(weight, []).append(term)
+
+    def squares(terms: Column, known: set[str]) -> Column:
+        groups = [(w, [t for t in some if t in known]) for w, some in alike.items()]
+        parts = [F.size(F.array_intersect(terms, F.lit(some))) * F.lit(w**2) for w, some in groups if some]
+        return sum(parts[1:], parts[0])
+
+    def best(terms: Column) -> Column:
+        every = [t for some in alike.values() for t in some]
+        others = F.size(F.array_except(terms, F.lit(every))) * F.lit(unknown**2)
+        norm = F.sqrt(squares(terms, set(every)) + others)
+        return F.array_max(
+            F.array(
+                *[
+                    F.struct(
+                        (squares(terms, set(own)) / F.lit(math.sqrt(sum(rarity[t] ** 2 for t in own))) / norm).alias("score"),
+                        F.lit(name).alias("license"),
+                    )
+                    for name, own in vectors
+                ]
+            )
+        )
+
+    def near(terms: Column) -> Column:
+        """Whether the share of known terms, a bound of the squared cosine, leaves a chance."""
+        others = F.size(F.array_except(terms, F.lit(sorted(rarity))))
+        return (F.size(terms) > 0) & (F.size(terms) - others >= LEAST_LIKENESS**2 * F.size(terms))
+
+    return F.array_max(F.transform(F.filter(F.array(_terms(text)), near), best))
+
+
 def own_license(text: Column, templates: dict[str, str]) -> Column:
     """``(score, license)`` of the best notice in a whole text; null if there is none."""
+    short = _short_license(text, r"\n|(?<=[.!?])\s+(?=\p{Lu}\p{Ll})", list(templates.items()))
+    headers, full = ([x for x in some if x[0] in templates] for some in (HEADERS, full_texts()))
+    found = [short]
+    if headers:
+        found.append(_short_license(text, r"\n[^\p{L}\p{N}\n]*\n", headers))
+    if full:
+        found.append(_full_license(text, full))
+    found = F.array_max(F.array(*found))
+    return F.when(text.rlike(_HINT), F.when(found["score"] >= LEAST_LIKENESS, found))
+
+
+def _short_license(text: Column, ends: str, templates: list[tuple[str, str]]) -> Column:
+    """``(score, license)`` of the best notice among the parts of a text."""
     vectors, rarity, unknown = _vectors(templates)
     weights = _map(rarity)
 
@@ -68,10 +150,8 @@ def own_license(text: Column, templates: dict[str, str]) -> Column:
 
         return F.array_max(F.array(*[compared(name, _map(vector)) for name, vector in vectors]))
 
-    sentences = F.filter(F.split(text, r"\n|(?<=[.!?])\s+(?=\p{Lu}\p{Ll})"), lambda s: s.rlike(_HINT))
-    terms = F.transform(sentences, lambda s: F.array_distinct(F.regexp_extract_all(F.lower(s), F.lit(_TERM), F.lit(0))))
-    found = F.array_max(F.transform(F.filter(terms, lambda t: F.size(t) > 0), best))
-    return F.when(text.rlike(_HINT), F.when(found["score"] >= LEAST_LIKENESS, found))
+    parts = F.filter(F.split(text, ends), lambda s: s.rlike(_HINT))
+    return F.array_max(F.transform(F.filter(F.transform(parts, _terms), lambda t: F.size(t) > 0), best))
 
 
 def _parent(path: Column) -> Column:

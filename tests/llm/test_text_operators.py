@@ -15,7 +15,7 @@ from strata.llm.decontamination import benchmark_leaks
 from strata.llm.dialogues import rotate_speakers
 from strata.llm.html_text import extract_text, text_blocks
 from strata.llm.language import identify_languages, learn_languages
-from strata.llm.licenses import scan_licenses
+from strata.llm.licenses import full_texts, scan_licenses
 from strata.llm.ngram_model import score_texts
 from strata.llm.packing import pack_documents
 
@@ -98,6 +98,21 @@ def test_licences_come_from_the_nearest_directory(spark):
     }
 
 
+def test_licence_files_and_headers_are_known_as_a_whole(spark):
+    header = (
+        "# This program is free software; you can redistribute it and/or\n# modify it under the terms of the GNU General Public\n"
+        "# License as published by the Free Software Foundation; either\n# version 2 of the License, or (at your option) any later version.\n#\n# more"
+    )
+    mozilla = (
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\n\nint x;"
+    )
+    cases = [*full_texts(), ("GPL-2.0", header), ("MPL-2.0", mozilla), ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n")]
+    rows = [(i, f"{i}/LICENSE", text) for i, (_, text) in enumerate(cases)]
+    found = {r.doc_id: r.license for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(cases)}
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     rows = [(1, 0, "system", "s"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 3, "ann", "a <|end|> b"), (1, 1, "ann", "hi")]
     found = {r.speaker: r for r in rotate_speakers(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
