@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.collocations import collocations
 from strata.llm.decontamination import benchmark_leaks
 from strata.llm.dialogues import rotate_speakers
+from strata.llm.fingerprints import fingerprint_duplicates
 from strata.llm.html_text import extract_text
 from strata.llm.language import identify_languages, learn_languages
 from strata.llm.near_duplicates import near_duplicates
@@ -83,3 +85,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of training sequences with an even mix of sources."""
     return pack_documents(_table(spark, folder, "documents"), tokenizer_file())
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and the class of texts that have nearly the same one."""
+    return fingerprint_duplicates(_table(spark, folder, "documents"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return collocations(_table(spark, folder, "documents"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 #: Texts are handled in runs of about this many bytes, which bounds the working memory
 #: (a single longer text makes a run of its own).
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -35,10 +35,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=1)
-def _byte_codes() -> np.ndarray:
+@lru_cache(maxsize=2)
+def _byte_codes(cased: bool) -> np.ndarray:
     codes = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    if not cased:
+        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
     return codes
 
 
@@ -71,19 +72,21 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds.astype(np.int64)
 
 
-def hashed_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_words(column: pa.Array, cased: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each run of texts: its first row, the 64-bit hashes of all its words in order,
-    and the position of each text's first word among them (one more at the end)."""
+    and the position of each text's first word among them (one more at the end).  With
+    ``cased``, A to Z differ from a to z."""
     data, bounds = text_bytes(column)
     first = 0
     while first < len(column):
         last = int(np.searchsorted(bounds, bounds[first] + RUN_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(column))
-        yield (first, *_hash_run(data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]))
+        run = data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
+        yield (first, *_hash_run(*run, cased))
         first = last
 
 
-def _hash_run(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_run(data: np.ndarray, bounds: np.ndarray, cased: bool) -> tuple[np.ndarray, np.ndarray]:
     n = len(data)
     inside = ~_SPACES[data]
     starts_here, ends_here = inside.copy(), np.zeros(n + 1, dtype=bool)
@@ -98,7 +101,7 @@ def _hash_run(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     ends_here[cuts] = True
     starts, ends = np.flatnonzero(starts_here), np.flatnonzero(ends_here)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_byte_codes()[data] * _powers(_BASE, n), out=sums[1:])
+    np.cumsum(_byte_codes(cased)[data] * _powers(_BASE, n), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, n)[starts])
     return hashes, np.searchsorted(starts, bounds)
 
