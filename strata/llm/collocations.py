@@ -35,8 +35,8 @@ ABSORBED = 50
 TOP = 2000
 
 #: Text that a task counts at once, in bytes, and text whose phrases make a slice.
-COUNTED_BYTES = 4 << 20
-SLICE_BYTES = 12 << 20
+COUNTED_BYTES = 2 << 20
+SLICE_BYTES = 6 << 20
 
 #: Marks that end a piece of text, as line feeds; a tab is a space, and A to Z are a to z.
 _MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * 9 + b" abcdefghijklmnopqrstuvwxyz")

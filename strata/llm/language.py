@@ -14,6 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: The dictionary of a language is made of at most so many texts, cut to so many characters
 #: each.  These two parameters bound the labelled sample, whatever the size of the corpus.
@@ -104,12 +105,13 @@ def identify_languages(
 
     ``score`` (0 to 1) is the winner's share of the odds; ``accepted`` is false where it is
     below ``LEAST_SCORE``.  A text that is null or has no letter is ``und`` with score 0 and
-    is not accepted.  On a tie, the first language by name wins.  Ids may be null or repeat.
+    is not accepted.  On a tie, the first language by name wins.  Ids may be null or repeat,
+    and may be structs.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    found = T.StructType().add("id", docs.schema[id_col].dataType).add("lang_pred", "string").add("score", "double")
     return (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-        .mapInArrow(_classifier(content), f"id {kind}, lang_pred string, score double")
+        .mapInArrow(_classifier(content), found)
         .withColumn("accepted", F.col("score") >= LEAST_SCORE)
         .withColumnRenamed("id", id_col)
     )

@@ -277,8 +277,13 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     training text, every token is unknown.
     """
     spark = docs.sparkSession
-    source = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")
+    # Written once: a second plan over ``docs`` might number its rows in another order.
+    source = written_copy(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(id_col).alias("id"),
+            F.col(text_col).cast("string").alias("text"),
+        )
     )
     size = training.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     slices = max(1, round(size / 6 / SLICE_WORDS))

@@ -11,10 +11,12 @@ are packed at the same time.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,9 @@ PART = 512
 #: Encoded words that a worker keeps.
 CACHE_WORDS = 1_500_000
 _MARK = "\x01"
+#: Byte-level tokenizers write a byte that is no visible Latin-1 character as one above 255.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_CHARACTERS = {byte: 256 + place for place, byte in enumerate(_HIDDEN)}
 
 
 class WordEncoder:
@@ -50,35 +55,41 @@ class WordEncoder:
         probe = ["Ab", "12", "don't", ",", "x-y"]
         self._by_word = self._ids(" \n".join(probe)) == [i for w in probe for i in self._ids(w)]
         self._by_stem = self._by_word and all(
-            self._ids(w.title() + end) == [x.id for x in tokenizer.model.tokenize(w)] + self._ids(end)
-            for w in ("the", "unlikeliest", "qzx")
+            self._ids((w.title() if w.isascii() else w) + end)
+            == [*np.frombuffer(self._model_ids(w), "<u4").tolist(), *self._ids(end)]
+            for w in ("the", "unlikeliest", "qzx", "œuvreàñ", "жизнь")
             for end in (",", ".", ".,")
         )
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _model_ids(self, stem: str) -> bytes:
+        """Ids of lower-case letters, straight from the model, which reads bytes as characters."""
+        if not stem.isascii():
+            stem = stem.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        ids = [x.id for x in self._tokenizer.model.tokenize(stem)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _learn(self, new: set[str]) -> None:
-        known = self._words
+        known, ends, other = self._words, {"": b""}, []
         if not self._by_stem:
             return self._learn_joined(list(new))
-        stems = {w: (w.lower() if w.isascii() else w).rstrip(".,") for w in new}
-        other = []
-        for stem in set(stems.values()) - known.keys():
-            if stem.isascii() and stem.isalpha():
-                ids = [x.id for x in self._tokenizer.model.tokenize(stem)]
-                known[stem] = np.array(ids, dtype="<u4").tobytes()
-            else:
-                other.append(stem)
-        whole = [w for w in new if w not in known and not stems[w].replace("-", "").isalpha()]
-        self._learn_joined(whole + [x for x in other if x.replace("-", "").isalpha()])
-        ends: dict[str, bytes] = {}
-        for word, stem in stems.items():
-            if word not in known:
+        for word in new:
+            stem = word.rstrip(".,")
+            low = stem.lower() if stem.isascii() else stem
+            ids = known.get(low)
+            if ids is None:
+                if not (low.isalpha() and low.islower() and is_normalized("NFC", low)):
+                    other.append(word)
+                    continue
+                ids = known[low] = self._model_ids(low)
+            if word != low:
                 end = word[len(stem) :]
                 if end not in ends:
                     ends[end] = np.array(self._ids(end), dtype="<u4").tobytes()
-                known[word] = known[stem] + ends[end]
+                known[word] = ids + ends[end]
+        self._learn_joined(other)
 
     def _learn_joined(self, words: list[str]) -> None:
         """Encode words many at a time, parted by a mark that is one token."""

@@ -202,3 +202,22 @@ def test_scores_are_the_same_from_a_filter_in_parts(spark, monkeypatch):
         assert (r.n_tokens, r.n_known) == (whole[i].n_tokens, whole[i].n_known)
         assert math.isclose(r.base_score, whole[i].base_score, rel_tol=1e-9)
         assert math.isclose(r.score, whole[i].score, rel_tol=1e-9)
+
+
+def test_every_row_of_a_shuffled_table_is_scored(spark):
+    rng = random.Random(8)
+    table = spark.createDataFrame([(i, "word " * rng.randint(0, 90)) for i in range(3000)], "doc_id long, text string")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4k")
+    try:
+        found = score_texts(table.repartition("doc_id"), table.where("doc_id < 2000")).select("doc_id").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.doc_id for r in found) == list(range(3000))
+
+
+def test_languages_are_told_with_whole_rows_for_ids(spark):
+    table = spark.createDataFrame([("thing", 1), (None, 2)], "text string, `odd name` int")
+    found = identify_languages(table.selectExpr("struct(*) AS row", "text"), {"aa": b"thing other"}, "row").collect()
+    assert {(r.row["odd name"], r.lang_pred) for r in found} == {(1, "aa"), (2, "und")}
