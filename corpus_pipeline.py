@@ -32,16 +32,20 @@ def _those(docs: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataFram
     return docs.join(rows.select(ROW), ROW, how).drop(ROW)
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each document as a struct in ``doc``, beside its text.  Operators that judge single texts return
+    it in place of an id, so that verdicts need no join."""
+    return docs.select(F.struct("*").alias("doc"), "text")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    docs = _numbered(docs)
-    return _those(docs, judge_quality(docs, ROW).where("kept"))
+    """Drop documents that the quality rules reject, among them those without a text."""
+    return judge_quality(_whole(docs), "doc").where("kept").select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
-    docs = _numbered(docs)
-    return _those(docs, identify_languages(docs, learn_languages(docs), ROW).where("accepted"))
+    """Drop documents whose language can't be told, among them those without a letter."""
+    return identify_languages(_whole(docs), learn_languages(docs), "doc").where("accepted").select("doc.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
