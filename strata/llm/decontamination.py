@@ -183,10 +183,14 @@ class ItemIndex:
             yield (row, item, *found)
 
 
+def _index(items: pa.Table) -> ItemIndex:
+    words = [w[a:b] for _, w, at in hashed_words(items.column(1).combine_chunks()) for a, b in zip(at, at[1:])]
+    return ItemIndex(list(zip(items.column(0).to_pylist(), words)))
+
+
 def _finder(items: pa.Table):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = [w[a:b] for _, w, at in hashed_words(items.column(1).combine_chunks()) for a, b in zip(at, at[1:])]
-        index = ItemIndex(list(zip(items.column(0).to_pylist(), words)))
+        index = _index(items)
         for batch in batches:
             rows = []
             for first, words, at in hashed_words(batch.column(1)):
@@ -201,6 +205,39 @@ def _finder(items: pa.Table):
     return found
 
 
+def _remover(items: pa.Table):
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = _index(items)
+        for batch in batches:
+            keep = np.ones(batch.num_rows, dtype=bool)
+            for first, words, at in hashed_words(batch.column(1)):
+                keep[[first + row for row, *_ in index.leaks(words, at)]] = False
+            yield batch.filter(pa.array(keep))
+
+    return clean
+
+
+def _item_parts(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[pa.Table]:
+    """The items of one index after another, in lower case."""
+    items = benchmark.select(F.col(item_col).alias("item"), F.lower(F.col(text_col).cast("string")).alias("text"))
+    parts = max(1, -(-items.count() // INDEX_ITEMS))
+    for part in range(parts):
+        yield items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow()
+
+
+def without_leaks(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` in which ``benchmark_leaks`` finds no item, with all their columns.
+
+    Rows are dropped where they are read, so nothing is shuffled.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), F.lower(F.col(text_col).cast("string")).alias("text"))
+    for items in _item_parts(benchmark, item_col, item_text_col):
+        rows = rows.mapInArrow(_remover(items), rows.schema)
+    return rows.select("doc.*")
+
+
 def benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -218,15 +255,11 @@ def benchmark_leaks(
     Case and the amount of white space don't matter.  Null texts and texts without words match
     nothing.  Repeated items or documents are reported each; null ids are carried on.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), F.lower(F.col(item_text_col).cast("string")).alias("text"))
-    count = items.count()
-    parts = -(-count // INDEX_ITEMS)
     source = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col).cast("string")).alias("text"))
-    kinds = source.schema["id"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
-    schema = f"id {kinds[0]}, item_id {kinds[1]}, first_word long, score double, question_overlap double, answer_overlap double"
     found = None
-    for part in range(max(1, parts)):
-        some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(max(1, parts))) == part)
-        leaks = source.mapInArrow(_finder(some.toArrow()), schema)
+    for items in _item_parts(benchmark, item_col, item_text_col):
+        kinds = source.schema["id"].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
+        schema = f"id {kinds[0]}, item_id {kinds[1]}, first_word long, score double, question_overlap double, answer_overlap double"
+        leaks = source.mapInArrow(_finder(items), schema)
         found = leaks if found is None else found.union(leaks)
     return found.withColumnRenamed("id", id_col)
