@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.decontamination import benchmark_leaks
+from strata.llm.decontamination import without_leaks
 from strata.llm.language import identify_languages, learn_languages
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.packing import pack_documents
@@ -18,49 +18,35 @@ from strata.llm.queries import tokenizer_file
 from strata.session import written_copy
 
 
-ROW = "_row"
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """A written copy whose rows have a number each: ids may be null or repeat, and verdicts
-    must meet the very rows that they are about."""
-    return written_copy(docs.withColumn(ROW, F.monotonically_increasing_id()))
-
-
-def _those(docs: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Documents whose row is (or, by ``left_anti``, is not) among ``rows``."""
-    return docs.join(rows.select(ROW), ROW, how).drop(ROW)
-
-
 def _whole(docs: DataFrame) -> DataFrame:
-    """Each document as a struct in ``doc``, beside its text.  Operators that judge single texts return
-    it in place of an id, so that verdicts need no join."""
-    return docs.select(F.struct("*").alias("doc"), "text")
+    """Each document as a struct in ``doc``.  Operators that judge single texts return it in place of
+    an id, so that verdicts need no join."""
+    return docs.select(F.struct("*").alias("doc"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject, among them those without a text."""
-    return judge_quality(_whole(docs), "doc").where("kept").select("doc.*")
+    return judge_quality(_whole(docs), "doc", "doc.text").where("kept").select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told, among them those without a letter."""
-    return identify_languages(_whole(docs), learn_languages(docs), "doc").where("accepted").select("doc.*")
+    return identify_languages(_whole(docs), learn_languages(docs), "doc", "doc.text").where("accepted").select("doc.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the least id."""
-    docs = _numbered(docs)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
-    groups = near_duplicates(docs, ROW).select(ROW, "component_id")
-    kept = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first.alias("first"))
-    return _those(docs, kept.select(F.col("first")[ROW].alias(ROW)))
+    # Ids may be null or repeat, so every row has a number, which is written with it.
+    docs = written_copy(_whole(docs).withColumn("row", F.monotonically_increasing_id()))
+    groups = near_duplicates(docs, "row", "doc.text").select("row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = docs.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("first"))
+    return docs.join(kept.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a test item."""
-    docs = _numbered(docs)
-    return _those(docs, benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), ROW), "left_anti")
+    return without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
