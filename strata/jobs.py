@@ -9,13 +9,15 @@ folder named by the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import audits, charts, checks, published, refresh, reports, suggestions, trends
+from strata.plans import audits, charts, checks, published, quarantine, refresh, reports, suggestions, trends
 from strata.plans.warehouse import Warehouse
 from strata.session import folder_root
-from strata.sources.catalog import create_warehouse
+from strata.sources.catalog import create_warehouse, name_tables
 from strata.sources.store import TableStore
 from strata.sources.tables import Sources, read_table
 from strata.streaming import staging as streams
@@ -299,6 +301,30 @@ def warehouse_refresh(spark: SparkSession, folder: str, root: str | None = None)
     )
 
 
+def _named(warehouse: TableStore) -> str:
+    """The database in which the store's tables have their lasting names."""
+    database = f"warehouse_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
+    name_tables(warehouse, database, quarantine.TABLES)
+    return database
+
+
+def quarantine_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh the warehouse under ``root`` (default: the work root) from sources with faults: rows that
+    can't be loaded are set aside with a reason, and the rest is published under lasting names."""
+    store = TableStore(spark, f"{root or folder_root(spark, 'tolerant', folder)}/warehouse")
+    found = quarantine.quarantine_refresh(Sources.from_folder(spark, folder), store)
+    _named(store)
+    return found
+
+
+def refreshed_warehouse_reports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh the warehouse as ``quarantine_refresh`` does, then answer all reports from its named tables."""
+    store = TableStore(spark, f"{root or folder_root(spark, 'tolerant', folder)}/warehouse")
+    quarantine.quarantine_refresh(Sources.from_folder(spark, folder), store)
+    regions = read_table(spark, folder, "region_members")
+    return published.all_reports(published.StoredWarehouse.from_catalog(spark, _named(store), regions))
+
+
 def population_stream_stage(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the population records table of ``folder`` into a staging table."""
     base = root or folder_root(spark, "population-stream", folder)

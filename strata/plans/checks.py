@@ -6,7 +6,9 @@ primary key, a foreign key or a declared type is reported, not written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.validate import (
@@ -102,6 +104,21 @@ def warehouse_validation(wh) -> DataFrame:
     return pk.unionByName(fk).unionByName(ty)
 
 
+def type_violation_count(table: str) -> Column:
+    """An aggregate that counts a built table's values that don't fit their declared types."""
+    return sum((F.count_if(bad) for _, bad in _type_checks(table)), F.lit(0))
+
+
+def misfit(table: str) -> Column:
+    """Whether any value of a built row doesn't fit its declared type."""
+    return reduce(Column.__or__, [bad for _, bad in _type_checks(table)])
+
+
+def keys_hold(tables: dict[str, DataFrame]) -> bool:
+    """Whether no key is null or repeated and no reference lacks its parent."""
+    return primary_key_violations(tables).isEmpty() and foreign_key_violations(tables).isEmpty()
+
+
 def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """``warehouse_validation`` over already built tables."""
     return warehouse_validation(tables)

@@ -42,6 +42,21 @@ class StoredWarehouse:
         return cls(*[spark.table(f"{database}.{name}") for name in names], region_members)
 
 
+def latest_year(wh: StoredWarehouse) -> DataFrame:
+    """``reports.latest_year`` from a fact stored by year, of which it reads that year alone.
+
+    Years are tried from the newest on until one has a row with positive GDP and population; only
+    the list of years and one row of each reach the driver.
+    """
+    fact = wh.stored_fact
+    years = sorted((r[0] for r in fact.select("time_key").distinct().collect() if r[0] is not None), reverse=True)
+    for year in years:
+        facts = fact.where(F.col("time_key") == year)
+        if not facts.where(reports.COMPLETE).isEmpty():
+            return reports.year_figures(wh, facts)
+    return reports.year_figures(wh, fact.limit(0))
+
+
 def _long_form(report: DataFrame, name: str, member: str | None, year: str | None) -> DataFrame:
     """A row per report row and measure, with the measure's name and number."""
     measures = [
@@ -61,7 +76,7 @@ def _long_form(report: DataFrame, name: str, member: str | None, year: str | Non
 def all_reports(wh: StoredWarehouse) -> DataFrame:
     """The five reports in one long table: report, member, year, measure and value."""
     parts = [
-        _long_form(reports.latest_year(wh), "report_latest_year", "country_name", "time_key"),
+        _long_form(latest_year(wh), "report_latest_year", "country_name", "time_key"),
         _long_form(reports.cost_rollup(wh), "report_cost_rollup", "country_name", "year_value"),
         _long_form(reports.climate_slice(wh), "report_climate_slice", "country_name", "year_value"),
         _long_form(reports.commute_category(wh), "report_commute_category", "traffic_commute_category", None),

@@ -3,9 +3,9 @@
 The refresh follows the load order of a star schema: stage the three flattened
 sources, rebuild the dimensions and the fact from the staged rows, validate the
 four built tables, and publish them together only if validation finds nothing.
-The built tables are written once to the session's shared checkpoint folder
-before validation, so the expensive build runs once and validation and the
-final write read the same materialized rows.
+Each table is written once, as part of a version that nobody sees yet.  Rows and
+values that break a declared type are counted during that write; only the checks of
+keys and references read the tables again, and of these the keys alone.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from strata.plans import checks
 from strata.plans.warehouse import Warehouse
-from strata.session import ensure_checkpoint_dir, written_copy
+from strata.session import ensure_checkpoint_dir
 from strata.sources.schemas import WAREHOUSE_SCHEMAS
-from strata.sources.store import TableStore
+from strata.sources.store import TableStore, measured
 from strata.sources.tables import Sources
 
 STAGING_TABLES = ("quality_of_life", "gdp", "population")
@@ -40,14 +40,14 @@ def stage_sources(sources: Sources, staging: TableStore) -> DataFrame:
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Cast a built table to its declared warehouse types, by column name.
 
-    Columns the warehouse does not declare are left out; declared columns the
-    table lacks become typed nulls.
+    Columns the warehouse does not declare are left out; declared columns the table
+    lacks become typed nulls, and so do values that don't fit (validation counts them).
     """
     schema = WAREHOUSE_SCHEMAS[table]
     cols = []
     for field in schema.fields:
         if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
@@ -68,12 +68,17 @@ def warehouse_refresh(sources: Sources, staging: TableStore, warehouse: TableSto
         gdp=staging.read("gdp", version),
         population=staging.read("population", version),
     )
-    built = {name: written_copy(df) for name, df in checks.built_tables(wh).items()}
-    problems = checks.validate_tables(built).count()
-    counts = {name: df.count() for name, df in built.items()}
-    written = problems == 0
+    built, misfits = {}, {}
+    for name, df in checks.built_tables(wh).items():
+        df, misfits[name] = measured(df, values=checks.type_violation_count(name))
+        built[name] = conform(df, name)
+    version = warehouse.new_version()
+    counts = warehouse.write_candidate(version, built)
+    written = not any(found()["values"] for found in misfits.values()) and checks.keys_hold(
+        {name: warehouse.read(name, version) for name in built}
+    )
     if written:
-        warehouse.write({name: conform(df, name) for name, df in built.items()})
+        warehouse.publish(version)
     return spark.createDataFrame(
         [(name, counts[name], written) for name in WAREHOUSE_SCHEMAS],
         "table_name string, row_count bigint, written boolean",

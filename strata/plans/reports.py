@@ -18,6 +18,7 @@ from strata.plans.warehouse import Warehouse
 
 DEFAULT_REGION = "Antarctica"
 SLICE_YEARS = (2020, 2025)
+COMPLETE = "gdp_usd > 0 AND population > 0"
 
 
 def country_regions(wh: Warehouse, default_region: str = DEFAULT_REGION) -> DataFrame:
@@ -51,12 +52,14 @@ def latest_year(wh: Warehouse) -> DataFrame:
     the report is empty.
     """
     fact = wh.stored_fact
-    latest = fact.where((F.col("gdp_usd") > 0) & (F.col("population") > 0)).agg(
-        F.max("time_key").alias("latest_key")
-    )
-    rows = fact.join(F.broadcast(latest), fact["time_key"] == latest["latest_key"]).drop("latest_key")
+    latest = fact.where(COMPLETE).agg(F.max("time_key").alias("latest_key"))
+    return year_figures(wh, fact.join(F.broadcast(latest), fact["time_key"] == latest["latest_key"]))
+
+
+def year_figures(wh: Warehouse, facts: DataFrame) -> DataFrame:
+    """GDP and population of each country in ``facts``, by name."""
     return (
-        rows.join(wh.dim_country.select("country_key", "country_name"), "country_key")
+        facts.join(wh.dim_country.select("country_key", "country_name"), "country_key")
         .select(
             "country_name",
             "population",

@@ -15,10 +15,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.numbers import clean_colon_value, clean_number, read_number
+from strata.functions.numbers import clean_colon_value, clean_number, read_number, read_whole_number
 from strata.functions.text import title_case
 from strata.operators.numbering import sequence_numbers
 from strata.plans import ingest
+from strata.session import written_copy
 from strata.sources.schemas import QUALITY_STEMS, warehouse_stem
 from strata.sources.tables import Sources
 
@@ -34,22 +35,16 @@ class Warehouse:
     """All tables of one warehouse build, derived lazily from ``sources``."""
 
     def __init__(self, sources: Sources, current_year: int = CURRENT_YEAR, materialize: bool = False):
-        """``materialize`` checkpoints the shared core tables (flattened
-        population, country rows, fact and quality rows) the first time they are
-        used, so a job that reads them several times builds them once.  They are
-        written to the session's shared checkpoint folder, so a lost executor
-        never forces the whole chain to be recomputed."""
+        """``materialize`` writes the flattened population and the countries to the session's
+        shared checkpoint folder the first time they are used, for jobs that read them several
+        times."""
         self.sources = sources
         self.current_year = current_year
         self.materialize = materialize
         self._staged = False
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.materialize:
-            return df
-        from strata.session import written_copy
-
-        return written_copy(df)
+        return written_copy(df) if self.materialize else df
 
     @classmethod
     def from_staged(
@@ -86,6 +81,18 @@ class Warehouse:
     def population(self) -> DataFrame:
         return self._keep(ingest.population_rows(self.sources.population_records, self.sources.country_aliases))
 
+    @cached_property
+    def named_records(self) -> DataFrame:
+        """What the fact and the country codes need of population records with a name.
+
+        The feed is the largest source and costly to flatten, so this copy is written once, and all
+        joins read it instead.  Staged records are flat already.
+        """
+        records = self.population.where(F.col("country_norm").isNotNull()).select(
+            "country_norm", "country_code", read_whole_number("year").alias("year"), "record_id", "file_time", "population"
+        )
+        return records if self._staged or self.materialize else written_copy(records)
+
     # ---------------------------------------------------------------- dimensions
 
     @cached_property
@@ -105,8 +112,9 @@ class Warehouse:
     @cached_property
     def country_codes(self) -> DataFrame:
         """Each (name, code) pair of the population feed with its record count."""
+        population = self.__dict__.get("named_records", self.population)
         return (
-            self.population.where(F.col("country_norm").isNotNull() & F.col("country_code").isNotNull())
+            population.where(F.col("country_norm").isNotNull() & F.col("country_code").isNotNull())
             .groupBy("country_norm", "country_code")
             .agg(F.count(F.lit(1)).alias("records"))
         )
@@ -189,17 +197,34 @@ class Warehouse:
             cols.append(label.alias(f"{warehouse_stem(stem)}_category"))
         return self.quality.select(*cols)
 
+    @cached_property
+    def quality_rows(self) -> DataFrame:
+        """The quality dimension's rows with their line and country code."""
+        keys = self.countries.select("country_key", "country_norm", "country_code")
+        return self.quality_values.join(keys, "country_norm").drop("country_norm")
+
     @cached_property
     def dim_quality(self) -> DataFrame:
         """Quality lines whose country is in the country dimension, keyed."""
-        keys = self.countries.select("country_key", "country_norm")
-        joined = self.quality_values.join(keys, "country_norm")
+        joined = self.quality_rows
         value_cols = [f"{warehouse_stem(s)}_value" for s in QUALITY_STEMS]
         label_cols = [f"{warehouse_stem(s)}_category" for s in QUALITY_STEMS]
-        return self._keep(joined.select("country_key", *value_cols, *label_cols))
+        return joined.select("country_key", *value_cols, *label_cols)
 
     # ---------------------------------------------------------------------- fact
 
+    @cached_property
+    def aligned_rows(self) -> DataFrame:
+        """``align_series`` with the time of each record's file."""
+        cells = self.gdp.select("line_id", "year", "country_norm", F.col("value").alias("gdp_value"))
+        years = [int(c[1:]) for c in self.sources.gdp_sheet.columns if re.fullmatch(r"y\d{4}", c)]
+        records = self.named_records.where(F.col("year").isin(years)).drop("country_code")
+        # An inner join lets Spark split a territory with very many records; a left join would not.
+        matched = cells.join(records, ["country_norm", "year"])
+        known = records.select("country_norm", "year").distinct()
+        alone = cells.join(known, ["country_norm", "year"], "left_anti")
+        return matched.unionByName(alone, allowMissingColumns=True)
+
     @cached_property
     def align_series(self) -> DataFrame:
         """Every GDP cell paired with each population record of its country and year.
@@ -207,24 +232,28 @@ class Warehouse:
         A cell with no record appears once with a null record; records that match
         no cell are not kept.
         """
-        cells = self.gdp.select("line_id", "year", "country_norm", F.col("value").alias("gdp_value"))
-        records = ingest.population_years(self.population).where(F.col("country_norm").isNotNull()).select(
-            F.col("country_norm").alias("p_norm"),
-            F.col("year_int").alias("p_year"),
-            "record_id",
-            "population",
-        )
-        years = [int(c[1:]) for c in self.sources.gdp_sheet.columns if re.fullmatch(r"y\d{4}", c)]
-        records = records.where(F.col("p_year").isin(years))
-        same = (cells["country_norm"] == records["p_norm"]) & (cells["year"] == records["p_year"])
-        # An inner join lets Spark split a territory with very many records; a left join would not.
-        matched = cells.join(records, same).drop("p_norm", "p_year")
-        known = records.select("p_norm", "p_year").distinct()
-        alone = cells.join(
-            known, (cells["country_norm"] == known["p_norm"]) & (cells["year"] == known["p_year"]), "left_anti"
+        return self.aligned_rows.select("line_id", "year", "country_norm", "gdp_value", "record_id", "population")
+
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """The fact's rows with what they come from: cell, record, file time, country code, and the
+        numbers read (null if unreadable)."""
+        rows = self.aligned_rows  # before the countries, which then use the same copy of the records
+        keys = self.countries.select("country_key", "country_norm", "country_code")
+        gdp, pop = F.coalesce("gdp_read", F.lit(0.0)), F.coalesce("population_read", F.lit(0.0))
+        return (
+            rows.join(keys, "country_norm")
+            .withColumn("gdp_read", read_number("gdp_value"))
+            .withColumn("population_read", read_number("population"))
+            .select(
+                "country_key",
+                F.col("year").alias("time_key"),
+                gdp.alias("gdp_usd"),
+                F.round(pop, 0).try_cast("bigint").alias("population"),
+                F.when(pop > 0, gdp * F.lit(GDP_UNIT) / pop).otherwise(F.lit(0.0)).alias("gdp_per_capita"),
+                *("gdp_read", "population_read", "file_time", "record_id", "line_id", "country_code"),
+            )
         )
-        joined = matched.unionByName(alone, allowMissingColumns=True)
-        return joined.select("line_id", "year", "country_norm", "gdp_value", "record_id", "population")
 
     @cached_property
     def fact_metrics(self) -> DataFrame:
@@ -234,17 +263,7 @@ class Warehouse:
         population is rounded half away from zero; GDP per capita is computed
         from the unrounded values and is 0 without a positive population.
         """
-        keys = self.countries.select("country_key", "country_norm")
-        rows = self.align_series.join(keys, "country_norm")
-        gdp = F.coalesce(read_number("gdp_value"), F.lit(0.0))
-        pop = F.coalesce(read_number("population"), F.lit(0.0))
-        return self._keep(rows.select(
-            "country_key",
-            F.col("year").alias("time_key"),
-            gdp.alias("gdp_usd"),
-            F.round(pop, 0).try_cast("bigint").alias("population"),
-            F.when(pop > 0, gdp * F.lit(GDP_UNIT) / pop).otherwise(F.lit(0.0)).alias("gdp_per_capita"),
-        ))
+        return self.fact_rows.select("country_key", "time_key", "gdp_usd", "population", "gdp_per_capita")
 
     def unmatched_rows(self) -> DataFrame:
         """Aligned GDP rows that the fact drops, with the reason, audited before the drop."""

@@ -164,6 +164,9 @@ PRIMARY_KEYS = {
     "fact_country_metrics": ("country_key", "time_key"),
 }
 
+# Stored tables that have a folder for each value of a column.
+PARTITIONS = {"fact_country_metrics": "time_key"}
+
 # (child table, child column, parent table, parent column)
 FOREIGN_KEYS = (
     ("dim_quality_of_life", "country_key", "dim_country", "country_key"),
