@@ -51,3 +51,20 @@ def sequence_numbers(
         .withColumn(out_col, F.col("__offset") + local + F.lit(start).cast("long"))
         .drop("__part", "__row_id", "__offset")
     )
+
+
+def number_in_files(df: DataFrame, parts: list[str], position: str, out_col: str, start: int = 0) -> DataFrame:
+    """Number rows part by part, in the order of ``parts``, without sorting or moving them.
+
+    ``parts`` name what was read in one piece, such as a file and the start of a block in it, and
+    ``position`` counts up within a piece, from any number.  A row's number is the length of all
+    earlier pieces plus its place in its own, so it stays the same however Spark groups the pieces.
+    """
+    pieces = df.groupBy(*parts).agg(F.min(position).alias("__low"), F.max(position).alias("__high"))
+    before = Window.orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)  # a row a piece
+    offset = F.coalesce(F.sum(F.col("__high") - F.col("__low") + 1).over(before), F.lit(0)) - F.col("__low")
+    return (
+        df.join(pieces.select(*parts, offset.alias("__offset")), parts)
+        .withColumn(out_col, (F.col("__offset") + F.col(position) + start).cast("bigint"))
+        .drop("__offset")
+    )
