@@ -76,12 +76,16 @@ def title_case(c: Column | str) -> Column:
     so a capital follows every non-letter: ``cote d'ivoire`` gives ``Cote D'Ivoire``
     and ``guinea-bissau`` gives ``Guinea-Bissau``.  Spark's ``initcap`` capitalises
     only after spaces and would give ``Cote D'ivoire``.  A letter whose capital form
-    is several letters keeps one capital: an initial ``ß`` gives ``Ss``.
+    is several letters keeps one capital: an initial ``ß`` gives ``Ss``.  One whose capital form needs a
+    combining mark stays as it is, since the mark would end the run of letters.
     """
     runs = F.regexp_extract_all(_col(c), F.lit(r"\p{L}+|\P{L}+"), 0)
 
     def capital(first: Column) -> Column:
-        return F.concat(F.substring(F.upper(first), 1, 1), F.lower(F.substring(F.upper(first), 2, 8)))
+        upper = F.upper(first)
+        return F.when(upper.rlike(r"\p{M}"), first).otherwise(
+            F.concat(F.substring(upper, 1, 1), F.lower(F.substring(upper, 2, 8)))
+        )
 
     cased = F.transform(
         runs,

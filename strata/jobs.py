@@ -337,7 +337,7 @@ def population_stream_stage(spark: SparkSession, folder: str, root: str | None =
 
 def gdp_stream_stage(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the GDP sheet table of ``folder`` into a staging table."""
-    base = root or folder_root(spark, "gdp-stream", folder)
+    base = root or folder_root(spark, "gdp-cells-stream", folder)
     aliases = read_table(spark, folder, "country_aliases")
     return streams.run_gdp_stage(
         spark, folder, aliases, f"{base}/gdp", f"{base}/_checkpoint", pattern="gdp_sheet.parquet",

@@ -193,9 +193,9 @@ def unparseable_cells(wh: Warehouse) -> DataFrame:
 
 
 def duplicate_source_rows(wh: Warehouse) -> DataFrame:
-    """Groups of rows with equal content within one source (ids and file data ignored)."""
+    """Groups of rows with equal content within one source, also in different files."""
     src = wh.sources
-    q_content = [c for c in src.quality_survey.columns if c != "line_id"]
+    q_content = [c for c in src.quality_survey.columns if c not in ("line_id", "source_file")]
     g_content = [c for c in src.gdp_sheet.columns if c not in ("line_id", "workbook", "sheet_row")]
 
     def groups(df: DataFrame, table: str, id_col: str, content: list[str]) -> DataFrame:

@@ -345,7 +345,7 @@ _UNPARSEABLE_PARTS = [
 ]
 UNPARSEABLE_CELLS = _q("\nUNION ALL ".join(_UNPARSEABLE_PARTS))
 
-_Q_CONTENT = ", ".join(["source_file", "country"] + _VALUE_COLS + _CATEGORY_COLS)
+_Q_CONTENT = ", ".join(["country"] + _VALUE_COLS + _CATEGORY_COLS)
 _G_CONTENT = ", ".join(["country"] + [f"y{y}" for y in GDP_YEARS])
 DUPLICATE_SOURCE_ROWS = _q(f"""
 SELECT 'quality_survey' AS table_name, min(line_id) AS first_id, count(*) AS copies FROM quality_survey

@@ -20,9 +20,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path, schema = f"{folder}/{name}.parquet", schemas.RAW_SCHEMAS[name]
     if name != "gdp_sheet":
         return spark.read.schema(schema).parquet(path)
-    found = spark.read.parquet(path)
+    return sheet_rows(spark.read.parquet(path))
+
+
+def sheet_rows(found: DataFrame) -> DataFrame:
+    """GDP sheet rows with their declared columns and all years that ``found`` has."""
     years = sorted(c for c in found.columns if re.fullmatch(r"y\d{4}", c))
-    return found.select(*[F.col(f.name).cast(f.dataType) for f in schema if not re.fullmatch(r"y\d{4}", f.name)], *years)
+    fixed = [f for f in schemas.GDP_SHEET if not re.fullmatch(r"y\d{4}", f.name)]
+    return found.select(*[F.col(f.name).cast(f.dataType) for f in fixed], *years)
 
 
 @dataclass(frozen=True)

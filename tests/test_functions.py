@@ -113,3 +113,10 @@ def _python_number(text):
 def test_read_number_matches_python_float_on_finite_notation(spark, texts):
     got = _eval(spark, texts, read_number)
     assert got == [_python_number(t) for t in texts]
+
+
+def test_title_case_of_a_title_changes_nothing(spark):
+    names = ["\u0390ab", "\u1fb6x y", "ßa", "o'neil"]
+    once = _eval(spark, names, title_case)
+    assert once[:2] == ["\u0390ab", "\u1fb6x Y"]
+    assert _eval(spark, once, title_case) == once

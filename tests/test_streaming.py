@@ -47,3 +47,18 @@ def test_gdp_stage_gives_seven_cells_per_row(spark, data_root):
     want = ingest.gdp_cells(sheet, aliases)
     assert rows.count() == 7 * sheet.count() == again.count()
     assert again.exceptAll(want.select(*again.columns)).count() == 0
+
+
+def test_a_new_year_arrives_after_a_restart(spark, tmp_path):
+    # Made-up sheet rows; the second file has another year and lacks one.
+    aliases = spark.createDataFrame([("al", "aland")], "alias string, canonical string")
+    ids = "line_id long, workbook string, sheet_row int, country string"
+    src, out, ck = (str(tmp_path / x) for x in ("in", "stage", "ck"))
+    run = lambda: staging.run_gdp_stage(spark, src, aliases, out, ck)
+    spark.createDataFrame([(1, "a", 2, "Al", "5", "6")], f"{ids}, y2024 string, y2025 string").write.parquet(f"{src}/part=0")
+    assert run().count() == 2
+    spark.createDataFrame([(2, "b", 2, "Al", "7", None)], f"{ids}, y2025 string, y2026 string").write.parquet(f"{src}/part=1")
+    run()
+    assert sorted((r.line_id, r.country_norm, r.year, r.value) for r in run().collect()) == [
+        (1, "aland", 2024, "5"), (1, "aland", 2025, "6"), (2, "aland", 2025, "7"), (2, "aland", 2026, None),
+    ]
