@@ -31,7 +31,7 @@ RUN_TOKENS = 4_000_000
 #: A source sends at least so many tokens at once, unless its document or the sequence ends.
 PART = 512
 #: Encoded words that a worker keeps.
-CACHE_WORDS = 1_500_000
+CACHE_WORDS = 300_000
 _MARK = "\x01"
 #: Byte-level tokenizers write a byte that is no visible Latin-1 character as one above 255.
 _HIDDEN = [*range(33), *range(127, 161), 173]
