@@ -28,7 +28,7 @@ LEVEL_BASE = 1.5
 PROBES = 4
 ENTRY_BITS = 8
 FILTER_BYTES = 128 << 20
-SLICE_WORDS = 4_000_000
+SLICE_WORDS = 1_000_000
 #: A bigram's count is mixed with so many draws from the word frequencies.
 PRIOR = 40.0
 #: Words with at least this share of all tokens are broadcast with their counts; there can't be
