@@ -1,8 +1,8 @@
 """Quality filtering by weak supervision.
 
 Each rule votes good (1) or bad (-1) on a text or abstains (0).  No rule is trusted as such:
-expectation-maximisation estimates from the votes on all texts how often each rule is right,
-and each text gets the posterior probability of being good.  Texts with equal votes are alike to
+expectation-maximisation estimates from the votes on all texts how many are good and how often
+each rule is right about good and about bad ones, and each text gets the posterior probability of being good.  Texts with equal votes are alike to
 the model, so it runs on the counts of vote patterns, which are at most 3 to the number of rules,
 however many texts there are.
 """
@@ -10,6 +10,7 @@ however many texts there are.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from strata.session import written_copy
 
 WINDOW = 5
 PASSES = 8
-START = 0.9
+#: How many votes the assumed accuracies are worth against those seen.
+START_VOTES = 10
 SPACE = r"[\x20\x09-\x0D]+"
 BLANKS = " \t\n\v\f\r"
 MARKS = "#*$%&|<>"
@@ -104,59 +106,82 @@ def text_measures(texts: DataFrame) -> DataFrame:
     )
 
 
-#: When each rule votes bad, and when it votes good otherwise.  Most rules know one kind of
-#: junk only and abstain on all other texts.  Each kind is known to several rules: where they
-#: agree, the model learns to trust them.
+#: When each rule votes bad, and when it votes good; in between it abstains.  Each kind of junk is
+#: known to several rules: where they agree, the model learns to trust them.
 RULES = {
     "length": ("n_words < 10", "n_words >= 30"),
-    "symbols": ("20 * n_symbols > word_chars", None),
-    "noise": ("5 * n_noise > n_words", None),
-    "letters": ("10 * n_letters < 7 * word_chars", None),
-    "cells": ("8 * n_cells > n_words", None),
-    "repeats": ("100 * n_repeat_words > 15 * n_words", None),
-    "lines": ("5 * n_dup_lines > n_lines", None),
-    "capitals": ("3 * n_upper > word_chars", None),
-    "shouts": ("5 * n_shouts > n_words", None),
-    "variety": ("n_words >= 30 AND 4 * n_distinct < n_words", None),
-    "word_length": ("word_chars < 2 * n_words OR word_chars > 20 * n_words", None),
+    "symbols": ("20 * n_symbols > word_chars", "200 * n_symbols <= word_chars"),
+    "noise": ("5 * n_noise > n_words", "50 * n_noise <= n_words"),
+    "letters": ("10 * n_letters < 7 * word_chars", "10 * n_letters >= 9 * word_chars"),
+    "cells": ("8 * n_cells > n_words", "80 * n_cells <= n_words"),
+    "repeats": ("100 * n_repeat_words > 15 * n_words", "100 * n_repeat_words <= 2 * n_words"),
+    "lines": ("5 * n_dup_lines > n_lines", "50 * n_dup_lines <= n_lines"),
+    "capitals": ("3 * n_upper > word_chars", "10 * n_upper <= word_chars"),
+    "shouts": ("5 * n_shouts > n_words", "50 * n_shouts <= n_words"),
+    "variety": ("n_words >= 30 AND 4 * n_distinct < n_words", "3 * n_distinct >= n_words"),
+    "word_length": (
+        "word_chars < 2 * n_words OR word_chars > 20 * n_words",
+        "word_chars BETWEEN 3 * n_words AND 12 * n_words",
+    ),
 }
 
 
-def _vote(bad: str, good: str | None) -> Column:
-    return F.when(F.expr(bad), -1).when(F.expr(good or "false"), 1).otherwise(0).cast("byte")
+@dataclass(frozen=True)
+class VoteModel:
+    """The share of good texts, and how often each rule is right about good and about bad ones."""
 
+    good_share: float
+    right_on_good: dict[str, float]
+    right_on_bad: dict[str, float]
 
-def _log_odds(weights: dict[str, float]) -> Column:
-    odds = F.lit(0.0)
-    for rule, weight in weights.items():
-        odds = odds + F.col(rule) * F.lit(weight)
-    return odds
+    def quality(self) -> Column:
+        """The probability of being good, given the columns of votes."""
+        odds = F.lit(math.log(self.good_share / (1 - self.good_share)))
+        for rule in RULES:
+            good, bad = self.right_on_good[rule], self.right_on_bad[rule]
+            odds = odds + F.when(F.col(rule) == 1, math.log(good / (1 - bad))).when(
+                F.col(rule) == -1, math.log((1 - good) / bad)
+            ).otherwise(0.0)
+        return 1 / (1 + F.exp(-odds))
+
+
+#: Before any text is seen: a rule seldom blames a good text, and knows one kind of junk in five.
+START = VoteModel(0.8, dict.fromkeys(RULES, 0.98), dict.fromkeys(RULES, 0.2))
+
+
+def _vote(bad: str, good: str) -> Column:
+    return F.when(F.expr(bad), -1).when(F.expr(good), 1).otherwise(0).cast("byte")
 
 
-def learn_votes(patterns: DataFrame) -> dict[str, float]:
-    """How much each rule's vote adds to or takes from the log-odds of a good text.
+def learn_votes(patterns: DataFrame) -> VoteModel:
+    """Estimate the model from votes alone.
 
     ``patterns`` has a column of votes per rule and the number ``n`` of texts that share
-    them.  Expectation-maximisation starts from rules that are right nine times in ten, judges
-    the texts by them, and takes as a rule's new accuracy how often its votes agree with the
-    judgement.  Abstaining says nothing.  An accuracy stays between a coin's and 0.99; a rule that
-    never votes, and any rule over an empty table, keeps that of the start.
+    them.  Expectation-maximisation judges the texts by the model so far, then takes as a rule's
+    new accuracies how often its votes agree with the judgement, on good and on bad texts.
+    Abstaining says nothing.  The start counts as ``START_VOTES`` votes more, so that no accuracy
+    reaches 0 or 1 and an empty table leaves the start as it is.
     """
-    accuracy = dict.fromkeys(RULES, START)
-    good = F.col("good")
-    sums = [F.sum(F.when(F.col(r) == 1, good).when(F.col(r) == -1, F.col("n") - good)).alias(r) for r in RULES]
-    votes = [F.sum(F.when(F.col(r) != 0, F.col("n"))).alias(f"{r} votes") for r in RULES]
-    for _ in range(PASSES):
-        judged = patterns.withColumn("good", F.col("n") / (1 + F.exp(-_log_odds(_weights(accuracy)))))
-        found = judged.agg(*sums, *votes).first().asDict()
-        for rule in RULES:
-            if found[f"{rule} votes"]:
-                accuracy[rule] = min(0.99, max(0.5, found[rule] / found[f"{rule} votes"]))
-    return _weights(accuracy)
+    model, n, good = START, F.col("n"), F.col("good")
+    sums = [F.sum(n).alias("texts"), F.sum(good).alias("good texts")]
+    for rule in RULES:
+        for name, vote in (("for", 1), ("against", -1)):
+            cast = F.col(rule) == vote
+            sums += [F.sum(F.when(cast, n)).alias(f"{rule} {name}"), F.sum(F.when(cast, good)).alias(f"good {rule} {name}")]
 
+    def share(part: float, whole: float, start: float) -> float:
+        return (part + START_VOTES * start) / (whole + START_VOTES)
 
-def _weights(accuracy: dict[str, float]) -> dict[str, float]:
-    return {rule: math.log(x / (1 - x)) for rule, x in accuracy.items()}
+    for _ in range(PASSES):
+        found = {k: x or 0 for k, x in patterns.withColumn("good", n * model.quality()).agg(*sums).first().asDict().items()}
+        on_good, on_bad = {}, {}
+        for rule in RULES:
+            praised, blamed = found[f"good {rule} for"], found[f"good {rule} against"]
+            on_good[rule] = share(praised, praised + blamed, START.right_on_good[rule])
+            caught, missed = found[f"{rule} against"] - blamed, found[f"{rule} for"] - praised
+            on_bad[rule] = share(caught, caught + missed, START.right_on_bad[rule])
+        model = VoteModel(share(found["good texts"], found["texts"], START.good_share), on_good, on_bad)
+    return model
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,7 +198,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     measures = text_measures(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     voted = written_copy(measures.select("*", *[_vote(*rule).alias(name) for name, rule in RULES.items()]))
     patterns = written_copy(voted.groupBy(*RULES).agg(F.count(F.lit(1)).alias("n")).coalesce(1))
-    quality = 1 / (1 + F.exp(-_log_odds(learn_votes(patterns))))
+    quality = learn_votes(patterns).quality()
     failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
     return voted.select(
         F.col("id").alias(id_col),

@@ -9,7 +9,7 @@ import pytest
 
 from strata.llm.components import components
 from strata.llm.near_duplicates import near_duplicates
-from strata.llm.quality_rules import judge_quality
+from strata.llm.quality_rules import PASSES, RULES, judge_quality, learn_votes
 from strata.llm.sharding import balanced_runs, best_fit_decreasing, shard_documents
 
 WORDS = [a + b for a in "ka lo mi ne ru sa ti vo".split() for b in "ber dan fel gor hul jim".split()]
@@ -114,6 +114,46 @@ def test_quality_rules_reject_made_up_junk_and_keep_prose(spark):
     assert judge_quality(table.limit(0)).count() == 0
 
 
+def test_one_unreliable_rule_rejects_no_good_text(spark):
+    # Texts made up for the test.  Many good ones repeat a line; the rule against that learns to weigh little.
+    rng = random.Random(4)
+    prose = lambda: " ".join(rng.choices(WORDS, k=60)).capitalize() + "."
+    repeating = [f"{prose()}\nkaber.\nkaber." for _ in range(25)]
+    junk = [" ".join(w + "&&&" for w in rng.choices(WORDS, k=60)) for _ in range(10)]
+    texts = repeating + [prose() for _ in range(60)] + junk
+    found = judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.kept} == set(range(85))
+    assert all(r.n_dup_lines == 1 for r in found if r.doc_id < 25)
+    assert all(abs(r.quality - 0.5) > 0.2 for r in found)
+
+
+def test_vote_accuracies_equal_plain_estimates(spark):
+    rng = random.Random(9)
+    rules, votes = list(RULES), []
+    for _ in range(400):
+        good = rng.random() < 0.7
+        votes.append(tuple(rng.choices([1, 0, -1], [8, 1, 0.3] if good else [5, 1, 4])[0] for _ in rules))
+    counts = Counter(votes)
+    model = learn_votes(spark.createDataFrame([(*v, n) for v, n in counts.items()], ", ".join(f"{r} int" for r in rules) + ", n long"))
+    share, on_good, on_bad = 0.8, [0.98] * len(rules), [0.2] * len(rules)
+    for _ in range(PASSES):
+        judged = []
+        for v in votes:
+            good, bad = share, 1 - share
+            for x, g, b in zip(v, on_good, on_bad):
+                good *= {1: g, 0: 1, -1: 1 - g}[x]
+                bad *= {1: 1 - b, 0: 1, -1: b}[x]
+            judged.append(good / (good + bad))
+        part = lambda i, vote, sure: sum(p for v, p in zip(votes, sure) if v[i] == vote)
+        wrong = [1 - p for p in judged]
+        on_good = [(part(i, 1, judged) + 9.8) / (part(i, 1, judged) + part(i, -1, judged) + 10) for i in range(len(rules))]
+        on_bad = [(part(i, -1, wrong) + 2) / (part(i, 1, wrong) + part(i, -1, wrong) + 10) for i in range(len(rules))]
+        share = (sum(judged) + 8) / (len(votes) + 10)
+    assert model.good_share == pytest.approx(share)
+    assert list(model.right_on_good.values()) == pytest.approx(on_good)
+    assert list(model.right_on_bad.values()) == pytest.approx(on_bad)
+
+
 def test_best_fit_decreasing_takes_the_tightest_bin():
     sizes = [7, 6, 5, 3, 3, 2, 1]
     bins: list[int] = []
