@@ -4,9 +4,9 @@ A page is a stream of text blocks, each labelled with the tags around it; menus,
 the like are left out.  Runs of equal groups in a stream fold into one repeated group.  The
 streams of a host are then aligned one by one with its wrapper, a regular expression without
 unions: a mismatch makes the unmatched blocks optional, and a block whose text differs between
-pages becomes a slot.  What fills a page's slots and groups is its main text; a text that stays
-the same on all pages with its place in the wrapper is not.  If a page marks its article, only
-that part of it counts.
+pages becomes a slot.  What fills a page's slots and groups is its main text; a text that most
+pages of the host have in the same place is not.  If a page marks its article, all text in there
+counts, and nothing else does.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 from zlib import crc32
 
@@ -40,20 +41,36 @@ _BLOCKS = frozenset(
 )
 #: Tags and words of class, id or role names that mark what is not main text.
 _ASIDE_TAGS = frozenset("head title nav aside footer form menu dialog".split())
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav\w*|breadcrumbs?|footer|masthead|"
+_ASIDE_WORDS = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav\w*|breadcrumbs?|footer|masthead|"
     r"comments?|disqus|repl(?:y|ies)|cookies?|consent|notices?|gdpr|popup|modal|newsletter|subscribe|signup|login|"
-    r"share|sharing|social|related|recommended|widget|search)(?:$|[\s_-])",
-    re.I,
+    r"share|sharing|social|related|recommended|widget|search"
 )
+#: Words that may follow them in a name: ``related-posts`` is an aside, ``related-work`` is not.
+_PART_WORDS = re.compile(
+    r"\d+|area|articles?|bar|block|body|box|buttons?|column|container|content|form|icons?|inner|items?|left|links?|"
+    r"list|outer|panel|posts?|right|row|section|slot|stories|text|thread|title|top|bottom|unit|wrap|wrapper"
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ASIDE = "!"
-#: Streams of a host are first aligned in so many parts, so that a hot host is shared out.
-PARTS = 16
+#: So many streams of a host are aligned in one go.  A host with more is shared out, and the
+#: wrappers of its parts are aligned in turn.
+STREAMS = 256
 LONGEST_GROUP = 4
-#: A text counts as fixed once so many different pages have it in one place of the wrapper.
+#: A text belongs to the template if so many different pages, and more than half of the host's,
+#: have it in one place of the wrapper.
 FIXED_PAGES = 5
 
 
+@lru_cache(maxsize=10_000)
+def marks_aside(name: str) -> bool:
+    """Whether a class, id or role names a menu, notice, advert or the like."""
+    words = re.findall(r"[A-Z]?[^\W_A-Z]+|[A-Z]+", name)
+    while words and _PART_WORDS.fullmatch(words[-1].lower()):
+        words.pop()
+    return bool(words) and bool(_ASIDE_WORDS.fullmatch(words[-1].lower()))
+
+
 def text_blocks(html: str) -> list[tuple[str, str]]:
     """``(label, text)`` of a page's blocks in order; the label joins the block tags around the
     text, with ``!`` after a tag that marks menus, notices and other asides."""
@@ -83,11 +100,13 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
             path.pop()
         if tag == "body":
             path = [x for x in path if x == "html"]
-        named = " ".join(next(filter(None, x), "") for x in _NAMED.findall(token["rest"]))
+        names = [] if tag in _HEADINGS else " ".join(map("".join, _NAMED.findall(token["rest"]))).split()
         inside = any(x in ("article", "main") for x in path)
         aside = tag in _ASIDE_TAGS or (tag == "header" and not inside)
+        if tag not in ("body", "article", "main"):
+            aside = aside or any(map(marks_aside, names))
         if tag not in ("hr", "html"):
-            path.append(tag + _ASIDE * (aside or (tag not in ("html", "body", "article", "main") and bool(_ASIDE_NAMES.search(named)))))
+            path.append(tag + _ASIDE * aside)
     text.append(html[at:])
     close()
     return blocks
@@ -142,18 +161,20 @@ def _block_key(label: str, text: int) -> str:
     return f"{text} {label}"
 
 
-def fixed_blocks(wrapper: list[tuple]) -> list[str]:
-    """The blocks that belong to the host's template."""
-    return sorted({_block_key(x[0][0], x[1]) for x in wrapper if x[1] is not None and x[4] >= FIXED_PAGES})
+def fixed_blocks(wrapper: list[tuple], pages: int) -> list[str]:
+    """The blocks that belong to the template of a host with so many pages."""
+    often = max(FIXED_PAGES, pages // 2 + 1)
+    return sorted({_block_key(x[0][0], x[1]) for x in wrapper if x[1] is not None and x[4] >= often})
 
 
 def main_text(blocks: list[tuple[str, str]], fixed: set[str]) -> list[str]:
-    """The texts of a page that fill slots and groups of its host's wrapper.  A page that has
-    nothing but fixed texts keeps them."""
+    """The texts of a page's marked article; without one, those that fill slots and groups of its
+    host's wrapper.  A page that has nothing but fixed texts keeps them."""
     plain = [x for x in blocks if _ASIDE not in x[0]]
-    own = [x for x in plain if {"article", "main"} & set(x[0].split("/"))] or plain
-    filled = [x for x in own if _block_key(x[0], _checksum(x[1])) not in fixed] if fixed else own
-    return [text for _, text in filled or own]
+    own = [x for x in plain if {"article", "main"} & set(x[0].split("/"))]
+    if not own:
+        own = [x for x in plain if _block_key(x[0], _checksum(x[1])) not in fixed] or plain
+    return [text for _, text in own]
 
 
 def _checksum(text: str) -> int:
@@ -183,16 +204,19 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _align_all(rows: pa.Table) -> pa.Table:
+    """The wrapper of a host, or of a part of it.  Streams are taken in a fixed order."""
     wrapper: list[tuple] | None = None
-    for text, times in zip(rows.column("wrapper").to_pylist(), rows.column("times").to_pylist()):
+    for text, times in sorted(zip(rows.column("wrapper").to_pylist(), rows.column("times").to_pylist())):
         stream = _unpack(text, times)
         wrapper = stream if wrapper is None else align(wrapper, stream)
+    pages = sum(rows.column("pages").to_pylist())
     return pa.table(
         {
             "host": pa.array([rows.column("host")[0].as_py()], pa.string()),
             "wrapper": [_pack(wrapper or [])],
             "times": [1],
-            "fixed": pa.array([fixed_blocks(wrapper or [])], pa.list_(pa.string())),
+            "pages": [pages],
+            "fixed": pa.array([fixed_blocks(wrapper or [], pages)], pa.list_(pa.string())),
         }
     )
 
@@ -214,7 +238,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     Blocks stand in page order with an empty line between them; white space inside a block is
     one space.  A page without main text, or with null html, gets an empty text.  Pages with a
-    null or odd url count as one host.  Ids may be null or repeat.
+    null or odd url count as one host.  Ids may be null or repeat.  An empty table gives an empty one.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/]*//([^/?#]+)", 1)), F.lit(""))
     source = pages.select(
@@ -223,20 +247,22 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         F.col(html_col).cast("string").alias("html"),
     )
     # Copies of a page count once, whatever their menus and notices say.
-    streams = (
+    distinct = F.count_distinct("page")
+    wrappers = written_copy(
         source.select("host", "html")
         .mapInArrow(_streams, "host string, wrapper string, page long")
         .groupBy("host", "wrapper")
-        .agg(F.count_distinct("page").alias("times"))
-    )
-    kind = "host string, wrapper string, times long, fixed array<string>"
-    parts = (
-        streams.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)))
-        .groupBy("host", "part")
-        .applyInArrow(_align_all, kind)
-        .drop("fixed")
+        .agg(distinct.alias("times"), distinct.alias("pages"))
     )
-    wrappers = written_copy(parts.groupBy("host").applyInArrow(_align_all, kind).select("host", "fixed"))
+    kind = "host string, wrapper string, times long, pages long, fixed array<string>"
+    while True:
+        counts = wrappers.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / STREAMS).alias("parts"))
+        if (counts.agg(F.max("parts")).first()[0] or 1) == 1:
+            break
+        part = F.pmod(F.xxhash64("wrapper"), F.col("parts")).alias("part")
+        parts = wrappers.join(counts, "host").select("host", "wrapper", "times", "pages", part)
+        wrappers = written_copy(parts.groupBy("host", "part").applyInArrow(_align_all, kind).drop("fixed"))
+    wrappers = written_copy(wrappers.groupBy("host").applyInArrow(_align_all, kind).select("host", "fixed"))
     row = source.schema["row"].dataType.simpleString()
     return (
         source.join(wrappers, "host", "left")

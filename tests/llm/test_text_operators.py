@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
-from strata.llm import ngram_model
+from strata.llm import html_text, ngram_model
 from strata.llm.decontamination import benchmark_leaks
 from strata.llm.dialogues import rotate_speakers
 from strata.llm.html_text import extract_text, text_blocks
@@ -41,14 +41,37 @@ def _page_texts(spark, pages):
 
 
 def test_main_text_of_a_host_with_two_layouts(spark):
-    # Pages made up for the test: half of them mark their article, and all say the same in one place.
+    # Pages made up for the test: half of them mark their article, which is then kept whole.  The
+    # offers' title stands on all others, so it belongs to their template.
     marked = [f"<body><div>Hello</div><article><h2>Daily news</h2><h1>A{i}</h1><p>one {i}<p>two</article>" for i in range(6)]
-    bare = [f"<body><div><h2>All offers</h2><h1>B{i}</h1><p>three {i}</div><footer>end</footer>" for i in range(6)]
-    assert _page_texts(spark, marked + bare) == [f"A{i}\n\none {i}\n\ntwo" for i in range(6)] + [
-        f"B{i}\n\nthree {i}" for i in range(6)
+    bare = [f"<body><div><h2>All offers</h2><h1>B{i}</h1><p>three {i}</div><footer>end</footer>" for i in range(9)]
+    assert _page_texts(spark, marked + bare) == [f"Daily news\n\nA{i}\n\none {i}\n\ntwo" for i in range(6)] + [
+        f"B{i}\n\nthree {i}" for i in range(9)
     ]
 
 
+def test_articles_keep_headings_whatever_their_names(spark):
+    # Pages made up for the test.
+    page = (
+        '<body><article><h2 id="related-work">A</h2><h2 id="search-algorithms">B</h2><section class="side-effects"><p>C</section>'
+        '<div class="relatedPosts">x</div><div class="box cookie-consent-banner">x</div><ul id=comment-list><li>x</ul><p>D {}</article>'
+    )
+    fixed = ["<body><article><h3>Correction</h3><p>{}</article>"] * 5
+    found = _page_texts(spark, [x.format(i) for i, x in enumerate([page] * 8 + fixed)])
+    assert found == [f"A\n\nB\n\nC\n\nD {i}" for i in range(8)] + [f"Correction\n\n{i}" for i in range(8, 13)]
+
+
+def test_a_large_host_is_shared_out_with_the_same_texts(spark, monkeypatch):
+    # Pages made up for the test, each with another number of lists.
+    pages = [f"<body><div>Welcome</div><h1>T{i}</h1>" + f"<p>p{i}<ul><li>a{i}</ul><h2>s</h2>" * (i % 11) + f"<ol><li>{i}</ol>" * (i % 2) for i in range(60)]
+    whole = _page_texts(spark, pages)
+    assert not any("Welcome" in x for x in whole) and all(f"T{i}" in x for i, x in enumerate(whole))
+    assert _page_texts(spark, pages[::-1])[::-1] == whole
+    monkeypatch.setattr(html_text, "STREAMS", 4)
+    assert [x.split("\n")[0] for x in _page_texts(spark, pages)] == [x.split("\n")[0] for x in whole]
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     # Copies made up for the test; only their menus differ.
     copies = [f"<body><nav>menu {i}</nav><div><h1>Title</h1><p>text</div>" for i in range(9)]
