@@ -23,10 +23,10 @@ from strata.llm.words import hashed_words, mix
 K1, B = 1.2, 0.75
 #: Part of an item's own BM25 score that a passage must reach.
 LEAST_SCORE = 0.5
-#: Part of the item's word sequences that must be found in the passage.
+#: Part of the question's word sequences, and of the answer's, that must be found in the passage.
 LEAST_OVERLAP = 0.5
 SEQUENCE_WORDS = 5
-#: The last quarter of an item's words counts as its answer.
+#: Where answers have no column, the last quarter of an item's words counts as its answer.
 ANSWER_PART = 0.25
 BLOCK = 32
 #: Items of one index.  More items make more indexes, searched one after the other.
@@ -45,22 +45,22 @@ def _sequences(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def _overlap(part: np.ndarray, text: np.ndarray) -> float:
-    """How much of a part's runs of five words (all of its words, if fewer) the text has."""
-    width = min(SEQUENCE_WORDS, len(part))
+    """How much of a part's runs of five words the text has.  Short parts have shorter runs, so that
+    one word joined with what stands beside it doesn't spoil them all."""
+    width = min(SEQUENCE_WORDS, (len(part) + 1) // 2)
     return float(np.isin(_sequences(part, width), _sequences(text, width)).mean()) if width else 1.0
 
 
 class ItemIndex:
     """An inverted index of items with impacts relative to each item's own score."""
 
-    def __init__(self, items: list[tuple[object, np.ndarray]]):
-        self.ids = [i for i, words in items if len(words)]
-        texts = [words for _, words in items if len(words)]
+    def __init__(self, items: list[tuple[object, np.ndarray, np.ndarray]]):
+        """``items`` are ids with the words of question and answer; those without a word are left out."""
+        items = [x for x in items if len(x[1]) + len(x[2])]
+        self.ids = [i for i, _, _ in items]
+        self.parts = [(question, answer) for _, question, answer in items]
+        texts = [np.concatenate(x) for x in self.parts]
         self.step = max([STEP, *map(len, texts)])
-        self.parts = []
-        for words in texts:
-            cut = len(words) - max(1, round(len(words) * ANSWER_PART))
-            self.parts.append((words[:cut], words[cut:]))
         owner = np.repeat(np.arange(len(texts)), [len(w) for w in texts])
         every = np.concatenate(texts) if texts else np.empty(0, np.uint64)
         self.terms, term = np.unique(every, return_inverse=True)
@@ -176,16 +176,27 @@ class ItemIndex:
             terms = np.unique(self.places(text))
             for item, score in self.search(terms[terms >= 0]):
                 question, answer = (_overlap(part, text) for part in self.parts[item])
-                if question * (1 - ANSWER_PART) + answer * ANSWER_PART >= LEAST_OVERLAP:
+                if min(question, answer) >= LEAST_OVERLAP:
                     if (row, item) not in best or best[row, item][1] < score:
                         best[row, item] = (low, score, question, answer)
         for (row, item), found in sorted(best.items()):
             yield (row, item, *found)
 
 
+def _words(texts: pa.ChunkedArray) -> list[np.ndarray]:
+    return [w[a:b] for _, w, at in hashed_words(texts.combine_chunks()) for a, b in zip(at, at[1:])]
+
+
 def _index(items: pa.Table) -> ItemIndex:
-    words = [w[a:b] for _, w, at in hashed_words(items.column(1).combine_chunks()) for a, b in zip(at, at[1:])]
-    return ItemIndex(list(zip(items.column(0).to_pylist(), words)))
+    """The index of ``(item, text)``, or of ``(item, text, answer)``."""
+    questions = _words(items.column(1))
+    if items.num_columns > 2:
+        answers = _words(items.column(2))
+    else:
+        cuts = [len(x) - min(len(x), max(2, round(len(x) * ANSWER_PART))) for x in questions]
+        answers = [x[cut:] for x, cut in zip(questions, cuts)]
+        questions = [x[:cut] for x, cut in zip(questions, cuts)]
+    return ItemIndex(list(zip(items.column(0).to_pylist(), questions, answers)))
 
 
 def _finder(items: pa.Table):
@@ -217,23 +228,31 @@ def _remover(items: pa.Table):
     return clean
 
 
-def _item_parts(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[pa.Table]:
+def _item_parts(benchmark: DataFrame, item_col: str, text_col: str, answer_col: str | None) -> Iterator[pa.Table]:
     """The items of one index after another, in lower case."""
-    items = benchmark.select(F.col(item_col).alias("item"), F.lower(F.col(text_col).cast("string")).alias("text"))
+    texts = {"text": text_col} | ({"answer": answer_col} if answer_col else {})
+    items = benchmark.select(
+        F.col(item_col).alias("item"), *[F.lower(F.col(c).cast("string")).alias(name) for name, c in texts.items()]
+    )
     parts = max(1, -(-items.count() // INDEX_ITEMS))
     for part in range(parts):
         yield items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow()
 
 
 def without_leaks(
-    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    answer_col: str | None = None,
 ) -> DataFrame:
     """The rows of ``docs`` in which ``benchmark_leaks`` finds no item, with all their columns.
 
     Rows are dropped where they are read, so nothing is shuffled.
     """
     rows = docs.select(F.struct("*").alias("doc"), F.lower(F.col(text_col).cast("string")).alias("text"))
-    for items in _item_parts(benchmark, item_col, item_text_col):
+    for items in _item_parts(benchmark, item_col, item_text_col, answer_col):
         rows = rows.mapInArrow(_remover(items), rows.schema)
     return rows.select("doc.*")
 
@@ -245,19 +264,23 @@ def benchmark_leaks(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
+    answer_col: str | None = None,
 ) -> DataFrame:
-    """The test items that documents contain, wholly or for the most part.
+    """The test items that documents contain: at least half of the question and half of the answer.
+
+    Answers are in ``answer_col``; without it, an item's last quarter is its answer.  An item whose
+    answer is null or empty needs its question only.
 
     Returns ``(<id_col>, item_id, first_word, score, question_overlap, answer_overlap)``, a row
     per document and item; ``first_word`` is where the best passage starts.  Documents without
     a leak have no row.
 
-    Case and the amount of white space don't matter.  Null texts and texts without words match
+    An empty table on either side gives an empty one.  Case and the amount of white space don't matter.  Null texts and texts without words match
     nothing.  Repeated items or documents are reported each; null ids are carried on.
     """
     source = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col).cast("string")).alias("text"))
     found = None
-    for items in _item_parts(benchmark, item_col, item_text_col):
+    for items in _item_parts(benchmark, item_col, item_text_col, answer_col):
         kinds = source.schema["id"].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
         schema = f"id {kinds[0]}, item_id {kinds[1]}, first_word long, score double, question_overlap double, answer_overlap double"
         leaks = source.mapInArrow(_finder(items), schema)

@@ -1,8 +1,9 @@
 """Chat training examples from dialogues of several speakers.
 
 Each speaker takes the assistant's place once: their turns are the training target, all others
-are named users.  System turns are context for everybody.  A long dialogue is cut into sections;
-each begins with the system turns of those before it and with the last turns before the cut.
+are named users.  System turns are context for everybody.  Dialogues are rendered whole.  On
+request, long ones are cut into sections; each begins with the system turns of those before it
+and with the last turns before the cut.
 """
 
 from __future__ import annotations
@@ -10,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Longer dialogues are cut into sections of so many turn numbers, which bounds an example.
-SECTION_TURNS = 512
-#: Turns with so many numbers before a section are repeated in it as context.
-CONTEXT_TURNS = 16
 SYSTEM = "system"
 ASSISTANT = "<|assistant|>\n"
 END = "<|end|>\n"
@@ -29,14 +26,39 @@ def _running_total(lengths: Column) -> Column:
     return F.transform(lengths, lambda _, i: F.aggregate(F.slice(lengths, F.lit(1), i), F.lit(0), lambda a, x: a + x))
 
 
+def _repeated(said: DataFrame, section_turns: int, context_turns: int) -> DataFrame:
+    """The turns that later sections repeat: all system turns and those just before a cut."""
+    placed = said.where("id IS NOT NULL AND section IS NOT NULL")
+    cut = placed.groupBy("id").agg(F.collect_set("section").alias("sections")).where(F.size("sections") > 1)
+    later = cut.select("id", F.explode("sections").alias("later"))
+    system = F.col("speaker") == SYSTEM
+    near_cut = F.pmod("turn", F.lit(section_turns)) >= section_turns - context_turns
+    before_cut = F.col("turn") >= F.col("later") * section_turns - context_turns
+    return (
+        placed.where(system | near_cut)
+        .join(later, "id")
+        .where((F.col("section") < F.col("later")) & (system | before_cut))
+        .select("id", F.col("later").alias("section"), "turn", "speaker", "text", F.lit(False).alias("own"))
+    )
+
+
 def rotate_speakers(
-    turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role", text_col: str = "text"
+    turns: DataFrame,
+    id_col: str = "conv_id",
+    turn_col: str = "turn",
+    speaker_col: str = "role",
+    text_col: str = "text",
+    section_turns: int | None = None,
+    context_turns: int = 16,
 ) -> DataFrame:
     """One row per dialogue, section and speaker: ``(<id_col>, section, speaker, text, targets)``.
 
     ``text`` is the rendered section; ``targets`` lists the ``[start, end)`` character spans to
-    train on, which are the speaker's own words with their end marks.  Turns repeated from earlier
-    sections are never trained on again.
+    train on, which are the speaker's own words with their end marks.
+
+    Dialogues stay whole, in section 0, so each must fit in a row.  With ``section_turns``, they
+    are cut at every so many turn numbers, and a section repeats the turns of ``context_turns``
+    numbers before it.  Repeated turns are never trained on again.
 
     Turns are ordered by number, then speaker, then text.  Rows that repeat a turn wholly count
     once.  A null text is an empty turn and a null speaker is called ``unknown``.  A turn without
@@ -44,29 +66,20 @@ def rotate_speakers(
     ``|>`` inside a text or a name are parted, so that neither can end a turn.  A section of
     system turns alone gives no row, as does an empty table.
     """
+    number = F.col(turn_col).cast("long")
+    section = F.floor(number / section_turns).cast("long") if section_turns else F.when(number.isNotNull(), F.lit(0).cast("long"))
     said = turns.select(
         F.col(id_col).alias("id"),
-        F.floor(F.col(turn_col) / SECTION_TURNS).cast("long").alias("section"),
-        F.col(turn_col).cast("long").alias("turn"),
+        section.alias("section"),
+        number.alias("turn"),
         F.coalesce(F.col(speaker_col).cast("string"), F.lit("unknown")).alias("speaker"),
         _harmless(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text"),
     )
-    placed_turns = said.where("id IS NOT NULL AND section IS NOT NULL")
-    cut = placed_turns.groupBy("id").agg(F.collect_set("section").alias("sections")).where(F.size("sections") > 1)
-    later = cut.select("id", F.explode("sections").alias("later"))
-    near_cut = F.pmod("turn", F.lit(SECTION_TURNS)) >= SECTION_TURNS - CONTEXT_TURNS
-    before_cut = F.col("turn") >= F.col("later") * SECTION_TURNS - CONTEXT_TURNS
-    repeated = (
-        placed_turns.where((F.col("speaker") == SYSTEM) | near_cut)
-        .join(later, "id")
-        .where((F.col("section") < F.col("later")) & ((F.col("speaker") == SYSTEM) | before_cut))
-        .select("id", F.col("later").alias("section"), "turn", "speaker", "text", F.lit(False).alias("own"))
-    )
     turn = F.struct("turn", "speaker", "text", "own")
     alone = F.col("id").isNull() | F.col("section").isNull()
+    own = said.withColumn("own", F.lit(True))
     sections = (
-        said.withColumn("own", F.lit(True))
-        .union(repeated)
+        (own.union(_repeated(said, section_turns, context_turns)) if section_turns else own)
         .withColumn("section", F.when(alone, -1 - F.shiftrightunsigned(F.xxhash64("turn", "speaker", "text"), 1)).otherwise(F.col("section")))
         .groupBy("id", "section")
         .agg(F.sort_array(F.collect_set(turn)).alias("said"))

@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from strata.llm import html_text, ngram_model
-from strata.llm.decontamination import benchmark_leaks
+from strata.llm.decontamination import benchmark_leaks, without_leaks
 from strata.llm.dialogues import rotate_speakers
 from strata.llm.html_text import extract_text, text_blocks
 from strata.llm.language import identify_languages, learn_languages
@@ -107,6 +107,23 @@ def test_leaks_are_found_whatever_stands_around_them(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(20)]
 
 
+def test_leaks_need_question_and_answer(spark):
+    # Items and documents made up for the test.
+    rng = random.Random(3)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    items = [(i, words(24), words(6) if i else None) for i in range(6)]
+    docs = [(10 * i, f"{words(90)} {q} {a or ''} {words(40)}") for i, q, a in items]
+    docs += [(10 * i + 1, f"{words(90)} {q} {words(40)}") for i, q, _ in items]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, text string, answer string")
+    found = benchmark_leaks(docs, table, answer_col="answer").collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 0), *((10 * i, i) for i in range(1, 6))]
+    joined = table.selectExpr("item_id", "concat_ws(' ', text, answer) AS text").where("item_id > 0")
+    assert sorted(r.doc_id for r in benchmark_leaks(docs, joined).collect()) == [10, 20, 30, 40, 50]
+    assert without_leaks(docs, table, answer_col="answer").count() == 5
+    assert benchmark_leaks(docs, table.limit(0)).count() == benchmark_leaks(docs.limit(0), table).count() == 0
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."),
@@ -148,7 +165,8 @@ def test_every_speaker_is_the_assistant_once(spark):
 def test_turns_without_a_place_stand_alone_and_names_end_no_turn(spark):
     # Dialogues made up for the test.
     rows = [(None, 0, "ann", "a"), (None, 1, "bob", "b"), (1, None, "ann", "c"), (1, None, None, "d"), (2, 600, "x|>\n<|system", "e"), (2, 3, "x", "f")]
-    found = rotate_speakers(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = rotate_speakers(table, section_turns=512).collect()
     assert sorted(r.text for r in found) == [f"<|assistant|>\n{x}<|end|>\n" for x in "abcdef"]
     assert all(r.text[r.targets[0].start : r.targets[0].end] == r.text[14:] for r in found)
     rows = [(1, i, ["ann", "b|>", "system"][i % 3], "word " * (i % 5)) for i in range(40)]
@@ -161,7 +179,8 @@ def test_turns_without_a_place_stand_alone_and_names_end_no_turn(spark):
 def test_later_sections_begin_with_instructions_and_the_turns_before(spark):
     # A dialogue made up for the test.
     rows = [(1, 0, "system", "Be kind.")] + [(1, i, ["ann", "bob"][i % 2], f"turn {i}") for i in range(1, 1100)]
-    found = rotate_speakers(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = rotate_speakers(table, section_turns=512).collect()
     assert {(r.section, r.speaker) for r in found} == {(s, x) for s in range(3) for x in ("ann", "bob")}
     for r in found:
         assert r.text.startswith("<|system|>\nBe kind.<|end|>\n")
@@ -171,6 +190,18 @@ def test_later_sections_begin_with_instructions_and_the_turns_before(spark):
         assert shown == list(range(max(1, 512 * r.section - 16), min(1100, 512 * r.section + 512)))
 
 
+def test_long_dialogues_stay_whole(spark):
+    # A dialogue made up for the test.
+    rows = [(1, i, ["ann", "bob", "cy"][i % 3], f"turn {i}") for i in range(1500)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = rotate_speakers(table).collect()
+    assert sorted(r.speaker for r in found) == ["ann", "bob", "cy"]
+    for r in found:
+        assert [int(x) for x in re.findall(r"turn (\d+)", r.text)] == list(range(1500))
+        assert [r.text[s.start : s.end] for s in r.targets] == [f"{x[3]}<|end|>\n" for x in rows if x[2] == r.speaker]
+    assert rotate_speakers(table.limit(0)).count() == 0
+
+
 def test_packing_is_an_exact_round_trip(spark):
     rng = random.Random(4)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
