@@ -259,9 +259,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         counts = wrappers.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / STREAMS).alias("parts"))
         if (counts.agg(F.max("parts")).first()[0] or 1) == 1:
             break
-        part = F.pmod(F.xxhash64("wrapper"), F.col("parts")).alias("part")
+        # The part's name alone is the key: by host and part, all parts of a host would share a task.
+        part = F.concat_ws(" ", F.pmod(F.xxhash64("wrapper"), F.col("parts")), "host").alias("part")
         parts = wrappers.join(counts, "host").select("host", "wrapper", "times", "pages", part)
-        wrappers = written_copy(parts.groupBy("host", "part").applyInArrow(_align_all, kind).drop("fixed"))
+        wrappers = written_copy(parts.groupBy("part").applyInArrow(_align_all, kind).drop("fixed"))
     wrappers = written_copy(wrappers.groupBy("host").applyInArrow(_align_all, kind).select("host", "fixed"))
     row = source.schema["row"].dataType.simpleString()
     return (
