@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import audits, charts, checks, published, quarantine, refresh, reports, suggestions, trends
+from strata.plans import inequality, lasting_keys, peers, series
 from strata.plans.warehouse import Warehouse
 from strata.session import folder_root
 from strata.sources.catalog import create_warehouse, name_tables
 from strata.sources.store import TableStore
 from strata.sources.tables import Sources, read_table
+from strata.streaming import history
 from strata.streaming import staging as streams
 
 
@@ -254,6 +256,32 @@ def indicator_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return published.indicator_correlations(_published(spark, folder, "fact"), _published(spark, folder, "quality"))
 
 
+def completed_series(spark: SparkSession, folder: str) -> DataFrame:
+    return series.completed_series(*[_published(spark, folder, name) for name in ("fact", "country", "time")])
+
+
+def income_inequality(spark: SparkSession, folder: str) -> DataFrame:
+    return inequality.income_inequality(
+        _published(spark, folder, "fact"), _published(spark, folder, "country"), read_table(spark, folder, "region_members")
+    )
+
+
+def country_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return peers.country_clusters(_published(spark, folder, "quality"), _published(spark, folder, "country"))
+
+
+def stable_country_keys(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the current version's tables under ``root`` (default: the work root) with the country keys of
+    the version before."""
+    tables = {f"published_{name}": _published(spark, folder, name) for name in ("country", "quality", "fact")}
+    return lasting_keys.publish_lasting_keys(
+        TableStore(spark, root or folder_root(spark, "lasting-keys", folder)),
+        _published(spark, folder, "country", CURRENT_VERSION - 1),
+        tables,
+        countries="published_country",
+    )
+
+
 def published_warehouse_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Create the published warehouse's tables in the catalog and answer all reports from them."""
     names = {
@@ -335,6 +363,16 @@ def population_stream_stage(spark: SparkSession, folder: str, root: str | None =
     )
 
 
+def population_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bring the stored history of population figures up to date with the records table of ``folder``."""
+    base = root or folder_root(spark, "population-history", folder)
+    aliases = read_table(spark, folder, "country_aliases")
+    history.start_population_history(
+        spark, folder, aliases, f"{base}/history", f"{base}/_checkpoint", pattern="population_records.parquet"
+    ).awaitTermination()
+    return history.read_history(spark, f"{base}/history")
+
+
 def gdp_stream_stage(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the GDP sheet table of ``folder`` into a staging table."""
     base = root or folder_root(spark, "gdp-cells-stream", folder)

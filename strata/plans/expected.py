@@ -521,6 +521,64 @@ UNION ALL SELECT 'fact_country_metrics', (SELECT count(*) FROM fact), (SELECT co
 """)
 POPULATION_STREAM_STAGE = POPULATION_XML_INGEST
 GDP_STREAM_STAGE = GDP_WORKBOOK_INGEST
+POPULATION_HISTORY = _q(f"""
+, u AS (
+  SELECT country_norm, {_whole('year')} AS year, file_time, record_id, CAST(round({_num('population')}) AS BIGINT) AS population
+  FROM pn WHERE country_norm IS NOT NULL AND {_whole('year')} IS NOT NULL AND {_num('population')} IS NOT NULL),
+  n AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY country_norm, year, file_time ORDER BY record_id DESC) = 1),
+  c AS (SELECT * FROM n QUALIFY population IS DISTINCT FROM lag(population) OVER (PARTITION BY country_norm, year ORDER BY file_time))
+SELECT country_norm, year::INTEGER AS year, file_time AS valid_from,
+  lead(file_time) OVER (PARTITION BY country_norm, year ORDER BY file_time) AS valid_to, population, record_id
+FROM c
+""")
+
+# ------------------------------------------------------- published warehouses
+
+STABLE_COUNTRY_KEYS = """
+WITH old AS (SELECT * FROM published_country WHERE version = 1), new AS (SELECT * FROM published_country WHERE version = 2),
+  kept AS (SELECT country_name, min(country_key) AS k FROM old GROUP BY ALL),
+  added AS (SELECT country_name, (SELECT coalesce(max(country_key), 0) FROM old) + row_number() OVER (ORDER BY country_name) AS k
+    FROM (SELECT DISTINCT country_name FROM new WHERE country_name NOT IN (SELECT country_name FROM old))),
+  keys AS (SELECT * FROM kept UNION ALL SELECT * FROM added),
+  by_key AS (SELECT country_key, min(k) AS k FROM new JOIN keys USING (country_name) GROUP BY ALL)
+SELECT 'published_country' AS table_name, row_id, k::BIGINT AS country_key FROM new JOIN keys USING (country_name)
+UNION ALL SELECT 'published_quality', row_id, k FROM published_quality LEFT JOIN by_key USING (country_key) WHERE version = 2
+UNION ALL SELECT 'published_fact', row_id, k FROM published_fact LEFT JOIN by_key USING (country_key) WHERE version = 2
+"""
+COMPLETED_SERIES = """
+WITH f AS (SELECT * FROM published_fact WHERE version = 2), c AS (SELECT * FROM published_country WHERE version = 2),
+  y AS (SELECT country_name, time_key, sum(gdp_usd::DECIMAL(30,2))::DOUBLE AS gdp_usd, sum(population)::DOUBLE AS population
+    FROM f JOIN c USING (country_key) GROUP BY ALL),
+  s AS (SELECT country_name, time_key, 'gdp_usd' AS measure, gdp_usd AS v FROM y
+    UNION ALL SELECT country_name, time_key, 'population', population FROM y),
+  known AS (SELECT * FROM s WHERE v > 0),
+  line AS (SELECT country_name, measure, regr_slope(ln(v), time_key - 2025) AS a, regr_intercept(ln(v), time_key - 2025) AS b
+    FROM known WHERE time_key < 2025 GROUP BY ALL HAVING count(*) >= 2),
+  grid AS (SELECT * FROM (SELECT DISTINCT country_name, measure FROM s), (SELECT DISTINCT time_key AS t FROM published_time
+    WHERE version = 2 AND time_key >= (SELECT min(time_key) FROM f))),
+  g AS (SELECT country_name, measure, t, max(v) FILTER (time_key = t) AS here,
+      max(time_key) FILTER (time_key < t) AS t0, arg_max(v, time_key) FILTER (time_key < t) AS v0,
+      min(time_key) FILTER (time_key > t) AS t1, arg_min(v, time_key) FILTER (time_key > t) AS v1
+    FROM grid LEFT JOIN known USING (country_name, measure) GROUP BY ALL)
+SELECT country_name, measure, t AS time_key,
+  CASE WHEN here IS NOT NULL THEN 'stored' WHEN t0 IS NOT NULL AND t1 IS NOT NULL THEN 'interpolated'
+    WHEN t >= 2025 AND a IS NOT NULL THEN 'projected' ELSE 'missing' END AS basis,
+  CASE WHEN here IS NOT NULL THEN here WHEN t0 IS NOT NULL AND t1 IS NOT NULL THEN exp(ln(v0) + (ln(v1) - ln(v0)) * (t - t0) / (t1 - t0))
+    WHEN t >= 2025 THEN exp(b + a * (t - 2025)) END AS value
+FROM g LEFT JOIN line USING (country_name, measure)
+"""
+INCOME_INEQUALITY = """
+WITH r AS (SELECT lower(country_name) AS n, min(region) AS region FROM region_members GROUP BY ALL),
+  j AS (SELECT time_key, coalesce(region, 'Antarctica') AS region, gdp_per_capita AS x, population::DOUBLE AS p
+    FROM published_fact f JOIN published_country c ON f.country_key = c.country_key AND f.version = 2 AND c.version = 2
+    LEFT JOIN r ON n = lower(country_name) WHERE gdp_per_capita > 0 AND population > 0),
+  g AS (SELECT * FROM j UNION ALL SELECT time_key, NULL, x, p FROM j),
+  size AS (SELECT time_key, region, count(*) AS observations, sum(p) AS people, sum(p * x) AS earned FROM g GROUP BY ALL),
+  pairs AS (SELECT a.time_key, a.region, sum(a.p * b.p * abs(a.x - b.x)) AS apart
+    FROM g a JOIN g b ON a.time_key = b.time_key AND a.region IS NOT DISTINCT FROM b.region GROUP BY ALL)
+SELECT s.time_key, s.region, observations, people::BIGINT AS population, apart / (2 * people * earned) AS gini
+FROM size s JOIN pairs p ON s.time_key = p.time_key AND s.region IS NOT DISTINCT FROM p.region
+"""
 
 
 def by_job() -> dict[str, str]:

@@ -88,17 +88,23 @@ def all_reports(wh: StoredWarehouse) -> DataFrame:
     return out
 
 
+def yearly_figures(fact: DataFrame, country: DataFrame) -> DataFrame:
+    """Each country's GDP and population per year, added up over all pairs of a fact and a country of its key."""
+    return (
+        fact.join(country.select("country_key", "country_name"), "country_key")
+        .groupBy("country_name", "time_key")
+        .agg(F.sum(stored_decimal("gdp_usd")).cast("double").alias("gdp_usd"), F.sum("population").alias("population"))
+    )
+
+
 def country_growth(fact: DataFrame, country: DataFrame) -> DataFrame:
     """Percentage growth of each country's figures from the calendar year before.
 
     Facts and countries pair up by key, every combination counts.  A stored 0 is a missing
     value, so growth from or to 0 is null, as it is without a row for the year before.
     """
-    years = (
-        fact.join(country.select("country_key", "country_name"), "country_key")
-        .groupBy("country_name", "time_key")
-        .agg(F.sum(stored_decimal("gdp_usd")).cast("double").alias("gdp_usd"), F.sum("population").alias("population"))
-        .withColumn("per_capita", F.try_divide(F.col("gdp_usd") * GDP_UNIT, F.col("population")))
+    years = yearly_figures(fact, country).withColumn(
+        "per_capita", F.try_divide(F.col("gdp_usd") * GDP_UNIT, F.col("population"))
     )
     before = Window.partitionBy("country_name").orderBy("time_key")  # a row a year
 
@@ -149,7 +155,7 @@ def indicator_correlations(fact: DataFrame, quality: DataFrame) -> DataFrame:
     )
 
 
-def _names(country: DataFrame, *keys: str) -> DataFrame:
+def country_names(country: DataFrame, *keys: str) -> DataFrame:
     """One name for each key: the smallest, if a key has several."""
     return country.groupBy(*keys).agg(F.min("country_name").alias("country_name"))
 
@@ -169,7 +175,7 @@ def revised_facts(fact: DataFrame, country: DataFrame, population: DataFrame) ->
         .groupBy("country_norm", F.col("year_int").cast("bigint").alias("year"))
         .agg(F.max_by("figure", F.struct("file_time", "record_id")).alias("figure"))
     )
-    rows = fact.join(_names(country, "country_key"), "country_key", "left")
+    rows = fact.join(country_names(country, "country_key"), "country_key", "left")
     same = (F.lower(rows["country_name"]) == updates["country_norm"]) & (rows["time_key"] == updates["year"])
     revised = F.col("figure").isNotNull() & ~F.col("figure").eqNullSafe(F.col("population"))
     per_capita = F.when(
@@ -238,7 +244,7 @@ def snapshot_diff(
     Countries are compared by name, since every refresh numbers them anew; years by their key.
     Rows of one identity are compared without regard to order, but repeats count.
     """
-    names = _names(country, "version", "country_key")
+    names = country_names(country, "version", "country_key")
     no_name, no_year = F.lit(None).cast("string"), F.lit(None).cast("bigint")
     tables = {
         "published_country": country.withColumn("time_key", no_year),

@@ -15,6 +15,10 @@ TABLES = (
     "country_aliases",
     "region_members",
     "required_members",
+    "published_country",
+    "published_time",
+    "published_quality",
+    "published_fact",
 )
 
 
