@@ -572,12 +572,11 @@ WITH r AS (SELECT lower(country_name) AS n, min(region) AS region FROM region_me
   j AS (SELECT time_key, coalesce(region, 'Antarctica') AS region, gdp_per_capita AS x, population::DOUBLE AS p
     FROM published_fact f JOIN published_country c ON f.country_key = c.country_key AND f.version = 2 AND c.version = 2
     LEFT JOIN r ON n = lower(country_name) WHERE gdp_per_capita > 0 AND population > 0),
-  g AS (SELECT * FROM j UNION ALL SELECT time_key, NULL, x, p FROM j),
+  g AS (SELECT * FROM j UNION ALL SELECT time_key, '', x, p FROM j),
   size AS (SELECT time_key, region, count(*) AS observations, sum(p) AS people, sum(p * x) AS earned FROM g GROUP BY ALL),
-  pairs AS (SELECT a.time_key, a.region, sum(a.p * b.p * abs(a.x - b.x)) AS apart
-    FROM g a JOIN g b ON a.time_key = b.time_key AND a.region IS NOT DISTINCT FROM b.region GROUP BY ALL)
-SELECT s.time_key, s.region, observations, people::BIGINT AS population, apart / (2 * people * earned) AS gini
-FROM size s JOIN pairs p ON s.time_key = p.time_key AND s.region IS NOT DISTINCT FROM p.region
+  pairs AS (SELECT time_key, region, sum(a.p * b.p * abs(a.x - b.x)) AS apart FROM g a JOIN g b USING (time_key, region) GROUP BY ALL)
+SELECT time_key, nullif(region, '') AS region, observations, people::BIGINT AS population, apart / (2 * people * earned) AS gini
+FROM size JOIN pairs USING (time_key, region)
 """
 
 
