@@ -4,6 +4,8 @@ Each sentence and each paragraph that may be a licence notice becomes a sparse T
 is compared with usual notices and file headers by cosine, and so is each whole text with the
 full licences in ``license_texts``.  A licence file (named ``LICENSE``, ``COPYING`` and the
 like) also covers its directory and all below it, until a directory has its own.
+
+A notice that names a licence but none of its known versions gives the family alone, such as ``GPL``.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import written_copy
+
 LEAST_LIKENESS = 0.6
 
 #: Usual notices by SPDX identifier.
@@ -23,9 +27,10 @@ TEMPLATES = {
     "MIT": "Released under the MIT License",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1",
     "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
     "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
     "MPL-2.0": "This source code is subject to the terms of the Mozilla Public License, version 2.0",
     "CC-BY-4.0": "Licensed under CC BY 4.0 Creative Commons Attribution",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0 Creative Commons Attribution ShareAlike",
@@ -41,10 +46,12 @@ _GNU = (
 HEADERS = [
     ("GPL-2.0", _GNU.format("General Public License", 2)),
     ("GPL-3.0", _GNU.format("General Public License", 3)),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", 2.1)),
     ("LGPL-3.0", _GNU.format("Lesser General Public License", 3)),
     ("AGPL-3.0", _GNU.format("Affero General Public License", 3)),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
     ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     (
@@ -53,6 +60,7 @@ HEADERS = [
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
 ]
+_VERSION = r"-(\d+)\.(\d+)$"
 _HINT = r"(?i)licen[cs]e|public domain|redistribution|permission is hereby granted"
 _FILE_NAME = r"(?i)(^|/)(un)?(licen[cs]es?|copying|notice)([.\-_][^/]*)?$"
 _TERM = r"[\p{L}\p{N}]+(?:[.\-][\p{L}\p{N}]+)*"
@@ -83,6 +91,21 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
 
 
+def _family(name: str) -> str:
+    return re.sub(_VERSION, "", name)
+
+
+def _named(name: str, terms: Column) -> Column:
+    """The licence ``name``, or its family if ``terms`` don't hold its version."""
+    version = re.search(_VERSION, name)
+    if not version:
+        return F.lit(name)
+    major, minor = version.groups()
+    written = [f"{major}.{minor}", *([major] if minor == "0" else [])]
+    spellings = F.array(*[F.lit(v + w) for v in ("", "v") for w in written])
+    return F.when(F.arrays_overlap(terms, spellings), name).otherwise(_family(name))
+
+
 def _full_license(text: Column, templates: list[tuple[str, str]]) -> Column:
     """``(score, license)`` of the full licence that is most like a whole text.
 
@@ -122,16 +145,25 @@ def _full_license(text: Column, templates: list[tuple[str, str]]) -> Column:
 
 
 def own_license(text: Column, templates: dict[str, str]) -> Column:
-    """``(score, license)`` of the best notice in a whole text; null if there is none."""
+    """``(score, license)`` of the best notice in a whole text; null if there is none.
+
+    A family counts only where no notice and no full licence tells the version."""
     short = _short_license(text, r"\n|(?<=[.!?])\s+(?=\p{Lu}\p{Ll})", list(templates.items()))
-    headers, full = ([x for x in some if x[0] in templates] for some in (HEADERS, full_texts()))
+    headers, full = (
+        [x for x in some if x[0] in templates or x[0].split("-")[0] in templates] for some in (HEADERS, full_texts())
+    )
     found = [short]
     if headers:
         found.append(_short_license(text, r"\n[^\p{L}\p{N}\n]*\n", headers))
     if full:
         found.append(_full_license(text, full))
-    found = F.array_max(F.array(*found))
-    return F.when(text.rlike(_HINT), F.when(found["score"] >= LEAST_LIKENESS, found))
+    families = {_family(name) for name in templates if re.search(_VERSION, name)} | {"BSD"}
+    ranked = F.transform(
+        F.filter(F.array(*found), lambda x: x["score"] >= LEAST_LIKENESS),
+        lambda x: F.struct((~x["license"].isin(sorted(families))).alias("exact"), x["score"].alias("score"), x["license"].alias("license")),
+    )
+    best = F.array_max(ranked)
+    return F.when(text.rlike(_HINT) & best.isNotNull(), F.struct(best["score"].alias("score"), best["license"].alias("license")))
 
 
 def _short_license(text: Column, ends: str, templates: list[tuple[str, str]]) -> Column:
@@ -146,7 +178,7 @@ def _short_license(text: Column, ends: str, templates: list[tuple[str, str]]) ->
         def compared(name: str, vector: Column) -> Column:
             parts = F.transform(terms, lambda t: F.coalesce(vector[t] * weights[t], F.lit(0.0)))
             dot = F.aggregate(parts, F.lit(0.0), lambda a, x: a + x)
-            return F.struct((dot / norm).alias("score"), F.lit(name).alias("license"))
+            return F.struct((dot / norm).alias("score"), _named(name, terms).alias("license"))
 
         return F.array_max(F.array(*[compared(name, _map(vector)) for name, vector in vectors]))
 
@@ -174,9 +206,9 @@ def scan_licenses(
     A null text has no notice; a file with a null path inherits nothing.  Ids and paths may
     repeat.  An empty table gives an empty one.
     """
-    scanned = files.select(
-        F.col(id_col).alias("id"), F.col(path_col).alias("path"), own_license(F.col(text_col).cast("string"), templates).alias("own")
-    )
+    own = own_license(F.col(text_col).cast("string"), templates)
+    # Written once, without the texts: three steps read it.
+    scanned = written_copy(files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), own.alias("own")))
     licensed = (
         scanned.where(F.col("own").isNotNull() & F.col("path").rlike(_FILE_NAME))
         .groupBy(_parent(F.col("path")).alias("origin"))
@@ -187,7 +219,7 @@ def scan_licenses(
         F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, F.lit(1), n), "/")
     )
     covered = (
-        files.select(_parent(F.col(path_col)).alias("directory"))
+        scanned.select(_parent(F.col("path")).alias("directory"))
         .where("directory IS NOT NULL")
         .distinct()
         .select("directory", F.explode(F.array_distinct(above)).alias("origin"))

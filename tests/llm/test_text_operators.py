@@ -153,6 +153,27 @@ def test_licence_files_and_headers_are_known_as_a_whole(spark):
     assert found == {i: name for i, (name, _) in enumerate(cases)}
 
 
+def test_versions_of_a_licence_are_told_apart(spark):
+    lesser = "This program is licensed under the GNU Lesser General Public License, version {}."
+    affero = dict(full_texts())["GPL-3.0"].replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE", 1)
+    bsd = dict(full_texts())["BSD-2-Clause"]
+    unwrapped = "\n\n".join(" ".join(x.split()) for x in bsd.replace("The copyright holders", "2020 Ann Example").split("\n\n"))
+    cases = [
+        ("LGPL-2.1", lesser.format("2.1")),
+        ("LGPL-3.0", lesser.format("3")),
+        ("LGPL", lesser.format("7")),
+        ("GPL", "This work is licensed under the GNU General Public License."),
+        ("BSD-2-Clause", unwrapped),
+        ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted."),
+        ("AGPL-3.0", affero.replace("29 June 2007", "19 November 2007", 1)),
+        (None, "The club will renew every licence in spring."),
+    ]
+    rows = [(i, f"{i}/x", text) for i, (_, text) in enumerate(cases)]
+    found = {r.doc_id: r.license for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(cases)}
+    assert scan_licenses(spark.createDataFrame([], "doc_id long, path string, text string")).count() == 0
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     rows = [(1, 0, "system", "s"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 3, "ann", "a <|end|> b"), (1, 1, "ann", "hi")]
     found = {r.speaker: r for r in rotate_speakers(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
