@@ -145,9 +145,9 @@ def _full_license(text: Column, templates: list[tuple[str, str]]) -> Column:
 
 
 def own_license(text: Column, templates: dict[str, str]) -> Column:
-    """``(score, license)`` of the best notice in a whole text; null if there is none.
+    """``(exact, score, license)`` of the best notice in a whole text; null if there is none.
 
-    A family counts only where no notice and no full licence tells the version."""
+    A family, which isn't exact, counts only where no notice and no full licence tells the version."""
     short = _short_license(text, r"\n|(?<=[.!?])\s+(?=\p{Lu}\p{Ll})", list(templates.items()))
     headers, full = (
         [x for x in some if x[0] in templates or x[0].split("-")[0] in templates] for some in (HEADERS, full_texts())
@@ -162,8 +162,8 @@ def own_license(text: Column, templates: dict[str, str]) -> Column:
         F.filter(F.array(*found), lambda x: x["score"] >= LEAST_LIKENESS),
         lambda x: F.struct((~x["license"].isin(sorted(families))).alias("exact"), x["score"].alias("score"), x["license"].alias("license")),
     )
-    best = F.array_max(ranked)
-    return F.when(text.rlike(_HINT) & best.isNotNull(), F.struct(best["score"].alias("score"), best["license"].alias("license")))
+    # Nothing but the hint is looked for in most texts: the rest stands in the branch alone.
+    return F.when(text.rlike(_HINT), F.array_max(ranked))
 
 
 def _short_license(text: Column, ends: str, templates: list[tuple[str, str]]) -> Column:
