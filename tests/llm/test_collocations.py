@@ -2,8 +2,12 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from strata.llm import collocations as module
 from strata.llm.collocations import collocations
 
@@ -50,3 +54,13 @@ def test_phrases_equal_a_count_of_all(spark, monkeypatch):
         assert found and found == by_counting_all(rows, least, top)
     assert collocations(docs.limit(0)).count() == 0
     assert collocations(docs.where("lang = 'xx'")).count() == 0
+
+
+def test_very_many_parts_of_a_slice_add_up_in_proportion():
+    # Made-up phrases, counted in 16,000 places.  Adding the parts one by one took 11 s of work, at once 0.3 s.
+    part = module._pack("en", pa.array([b"a b", b"a", b"b"]), np.array([1, 2, 3]), 1)
+    parts = pa.Table.from_batches([part] * 16_000)
+    start = time.process_time()
+    found = module._adder(10)(parts).to_pylist()
+    assert time.process_time() - start < 4
+    assert {r["phrase"]: r["count"] for r in found} == {"a b": 16_000, "a": 32_000, "b": 48_000, None: 80_000}
