@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from strata import jobs
 from strata.plans import ingest
 from strata.sources.tables import read_table
 from strata.streaming import staging
@@ -62,3 +63,13 @@ def test_a_new_year_arrives_after_a_restart(spark, tmp_path):
     assert sorted((r.line_id, r.country_norm, r.year, r.value) for r in run().collect()) == [
         (1, "aland", 2024, "5"), (1, "aland", 2025, "6"), (2, "aland", 2025, "7"), (2, "aland", 2026, None),
     ]
+
+
+def test_streams_find_a_table_in_one_file_or_many(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001"
+    for name in ("population_records", "gdp_sheet", "country_aliases"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.population_stream_stage, jobs.gdp_stream_stage, jobs.population_history):
+        one, many = (job(spark, f, root=str(tmp_path / f"{job.__name__}-{i}")) for i, f in enumerate((source, str(tmp_path))))
+        assert one.count() == many.count() > 0
+        assert one.exceptAll(many).isEmpty()
