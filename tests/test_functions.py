@@ -56,6 +56,14 @@ def test_whole_numbers(spark):
     assert got == [1999, 1999, 2000, None, 1999, None, None, None]
 
 
+def test_readers_refer_to_their_text_once(spark):
+    # Filters get copies of an expression, so every further reference is work on every row.
+    for read in (read_number, read_whole_number):
+        df = spark.range(1).select(F.lit("1").alias("cell_text")).select(read("cell_text").alias("n"))
+        project = df._jdf.queryExecution().analyzed().toString().splitlines()[0]
+        assert project.count("cell_text") == 1
+
+
 def test_missing_tokens_are_exact(spark):
     got = _eval(spark, ["N/A", "n/a", "NA", " NA", "", "None", "none", "x"], missing_to_null)
     assert got == [None, None, None, " NA", None, None, "none", "x"]
