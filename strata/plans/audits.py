@@ -199,8 +199,10 @@ def duplicate_source_rows(wh: Warehouse) -> DataFrame:
     g_content = [c for c in src.gdp_sheet.columns if c not in ("line_id", "workbook", "sheet_row")]
 
     def groups(df: DataFrame, table: str, id_col: str, content: list[str]) -> DataFrame:
+        # Nearly all rows differ, so tasks hold a key for each: a digest takes far less memory than the content.
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256))
         return (
-            df.groupBy(*content)
+            df.groupBy(digest.alias("digest"))
             .agg(F.min(id_col).alias("first_id"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select(F.lit(table).alias("table_name"), "first_id", "copies")
