@@ -18,6 +18,17 @@ def test_no_python_evaluation(spark, data_root, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+@pytest.mark.parametrize("name", ["default_selections"])
+def test_repeated_reports_build_the_warehouse_once(spark, data_root, name):
+    read = getattr(jobs, name)(spark, f"{data_root}/sf0.001").inputFiles()
+    assert read and not [f for f in read if "population_records" in f or "gdp_sheet" in f]
+
+
+def test_repeated_rows_are_grouped_by_digest(spark, data_root):
+    plan = _plan(jobs.duplicate_source_rows(spark, f"{data_root}/sf0.001"))
+    assert "HashAggregate" in plan and "keys=[field" not in plan
+
+
 def test_scans_read_only_needed_columns(spark, data_root):
     df = jobs.report_region_quality(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
