@@ -134,7 +134,6 @@ REPORT_COLUMNS = {
 
 def report_checks(wh: Warehouse, slice_years: tuple[int, int] = reports.SLICE_YEARS) -> DataFrame:
     """Smoke checks of the four main reports; a failing check is a row, not an error."""
-    spark = wh.sources.spark
     r1, r2, r3, r4 = (reports.latest_year(wh), reports.cost_rollup(wh),
                       reports.climate_slice(wh), reports.commute_category(wh))
     built = {"latest_year": r1, "cost_rollup": r2, "climate_slice": r3, "commute_category": r4}
@@ -160,7 +159,7 @@ def report_checks(wh: Warehouse, slice_years: tuple[int, int] = reports.SLICE_YE
             F.struct(F.lit(n).alias("check_name"), F.col(n).alias("passed")) for n in names
         ])))
 
-    static = spark.createDataFrame(schema_rows, "check_name string, passed boolean")
+    static = r1.sparkSession.createDataFrame(schema_rows, "check_name string, passed boolean")
     out = static
     for part in (a1, a2, a3, a4):
         out = out.unionByName(rows_of(part))

@@ -18,7 +18,7 @@ def test_no_python_evaluation(spark, data_root, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-@pytest.mark.parametrize("name", ["default_selections", "efficiency_matrix"])
+@pytest.mark.parametrize("name", ["default_selections", "efficiency_matrix", "report_checks"])
 def test_repeated_reports_build_the_warehouse_once(spark, data_root, name):
     read = getattr(jobs, name)(spark, f"{data_root}/sf0.001").inputFiles()
     assert read and not [f for f in read if "population_records" in f or "gdp_sheet" in f]
