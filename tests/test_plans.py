@@ -3,7 +3,7 @@
 import pytest
 
 from strata.functions.text import title_case
-from strata.plans.ingest import gdp_cells
+from strata.plans.ingest import gdp_cells, population_years
 from strata.sources.tables import read_table
 from strata import jobs
 
@@ -85,3 +85,12 @@ def test_initial_sharp_s_keeps_one_capital(spark):
     once = df.select(title_case("s").alias("s"))
     assert once.first()[0] == "Ssab"
     assert once.select(title_case("s")).first()[0] == "Ssab"
+
+
+def test_years_are_read_after_names_are_known(spark, data_root):
+    """A reading moved in front of the alias lookup would flatten each record twice."""
+    wh = jobs.warehouse(spark, f"{data_root}/sf0.001")
+    rows = population_years(wh.population)
+    assert rows.where("country_norm IS NULL").isEmpty()
+    scans = [p for p in rows._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Filter" in p and "field" in p]
+    assert not [p for p in scans if "regexp_extract" in p]
