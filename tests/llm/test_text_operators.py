@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from strata.llm import html_text, ngram_model
@@ -279,6 +280,19 @@ def test_scores_are_the_same_from_a_filter_in_parts(spark, monkeypatch):
         assert math.isclose(r.score, whole[i].score, rel_tol=1e-9)
 
 
+def test_answers_grow_with_the_words_asked_not_with_slices():
+    texts, words = np.repeat(np.arange(20), 50), np.random.default_rng(5).permutation(1000).astype(np.uint64) << np.uint64(54)
+
+    def rows(slices):
+        of = ngram_model._slice_of(words, slices)
+        packed = [ngram_model._packed([(s, texts[of == s], words[of == s])], ["slice", "rows", "asked"]) for s in set(of)]
+        known = pa.table({name: pa.array([words[:1].tobytes()], pa.binary()) for name in ("words", "counts")})
+        tables = [pa.concat_tables([known, pa.table(p)], promote_options="default") for p in packed]
+        return sum(ngram_model._answer(t).num_rows for t in tables)
+
+    assert rows(1) == rows(4) == rows(16) == len(words)
+
+
 def test_every_row_of_a_shuffled_table_is_scored(spark):
     rng = random.Random(8)
     table = spark.createDataFrame([(i, "word " * rng.randint(0, 90)) for i in range(3000)], "doc_id long, text string")
